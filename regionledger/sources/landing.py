@@ -86,7 +86,8 @@ def described_files(found: DataFrame) -> DataFrame:
     return files.where(is_data_file("file_name", "size_bytes")).withColumn("dataset", dataset_of("file_name"))
 
 
-def _local_or_uri(path: str):
+def filesystem_of(path: str):
+    """A pyarrow filesystem and the path within it, for a local path or URI."""
     import pyarrow.fs as pafs
 
     parsed = urlparse(path)
@@ -99,11 +100,11 @@ def _copy_files(raw_dir: str):
     """A ``mapInPandas`` function copying each listed file under ``raw_dir``."""
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_fs, out_root = _local_or_uri(raw_dir)
+        out_fs, out_root = filesystem_of(raw_dir)
         for pdf in batches:
             rows = []
             for path, name, size, dataset in zip(pdf["path"], pdf["file_name"], pdf["size_bytes"], pdf["dataset"]):
-                in_fs, in_path = _local_or_uri(path)
+                in_fs, in_path = filesystem_of(path)
                 target = f"{out_root.rstrip('/')}/{dataset}/{name}"
                 out_fs.create_dir(os.path.dirname(target), recursive=True)
                 copied, newlines, last = 0, 0, b""
