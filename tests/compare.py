@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import os
 from decimal import Decimal
 
@@ -45,3 +47,20 @@ def diff(spark_rows, sql_rows, limit: int = 5) -> str:
         f"spark {len(a)} rows, sql {len(b)} rows; only spark: {sorted(sa - sb, key=repr)[:limit]}; "
         f"only sql: {sorted(sb - sa, key=repr)[:limit]}"
     )
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
+PYTHON_EVAL_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def evaluates_python(df) -> bool:
+    """True when the physical plan of ``df`` runs Python code per row or batch."""
+    plan = plan_text(df)
+    return any(node in plan for node in PYTHON_EVAL_NODES)
