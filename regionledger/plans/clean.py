@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.functions import is_valid_amount, parse_amount
+from regionledger.functions import is_valid_amount
 from regionledger.operators import (
     BANK,
     ESTATE,
@@ -130,7 +130,7 @@ def clean_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed fact table: every kept row with a valid amount, as BIGINT."""
     kept = kept_rows(read_all_lines(spark, tables_dir))
     return kept.where(is_valid_amount("amount")).select(
-        "source", "file_name", "landed_at", "province", parse_amount("amount").alias("amount")
+        "source", "file_name", "landed_at", "province", F.col("amount").try_cast("long").alias("amount")
     )
 
 

@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.operators import LAYOUTS, rejected_lines
+from regionledger.operators import LineLayout, rejected_lines
 from regionledger.plans.report import run_merge
 from regionledger.plans.totals import run_clean_and_totals
-from regionledger.plans.workspace import run_folder
+from regionledger.plans.workspace import run_folder, run_per_source
 from regionledger.sources.landing import file_manifest, run_ingest
 from regionledger.sources.revenue import REVENUE_FILE_2017, revenue_lookup
 from regionledger.sources.tables import LISTING_TABLE, read_table
@@ -66,12 +66,15 @@ def run_regional_report(
     refuse_overlap([out_root], [landing_dir])
     raw = f"{out_root}/raw"
     run_ingest(spark, landing_dir, raw, f"{out_root}/manifest")
-    for layout in LAYOUTS:
+
+    def clean_and_total(layout: LineLayout) -> DataFrame:
         lines = read_landed_lines(spark, f"{raw}/{layout.source}")
         write_lines(
             rejected_lines(lines, layout).select(F.col("value")), f"{out_root}/quarantine/lines/{layout.source}"
         )
-        run_clean_and_totals(spark, lines, layout, out_root)
+        return run_clean_and_totals(spark, lines, layout, out_root)
+
+    run_per_source(clean_and_total)
     revenue_lines = read_numbered_lines(spark, f"{raw}/revenue/{revenue_file}")
     lookup = revenue_lookup(revenue_lines, revenue_file)
     return run_merge(spark, out_root, lookup, out_root)

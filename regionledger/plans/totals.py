@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.functions import is_valid_amount, join_record, parse_amount
+from regionledger.functions import is_valid_amount, join_record
 from regionledger.operators import (
     LAYOUTS,
     LineLayout,
@@ -22,7 +22,7 @@ from regionledger.operators import (
     union_sources,
 )
 from regionledger.plans.clean import CLEANED_COLUMNS, run_clean
-from regionledger.plans.workspace import run_folder
+from regionledger.plans.workspace import run_folder, run_per_source
 from regionledger.sources.tables import read_lines
 from regionledger.sources.text import read_tagged, read_totals, write_records
 
@@ -32,8 +32,9 @@ TOTAL_COLUMNS = ["province", "total"]
 
 def totals_of(cleaned: DataFrame) -> DataFrame:
     """``province, total``: exact sums of the valid amounts per exact province."""
-    valid = cleaned.where(is_valid_amount("amount")).select("province", parse_amount("amount").alias("amount"))
-    return sum_by_key(valid, "province", "amount")
+    valid = cleaned.where(is_valid_amount("amount"))
+    # The filter already checked the text, so a plain cast is exact here.
+    return sum_by_key(valid.select("province", F.col("amount").try_cast("long").alias("amount")), "province", "amount")
 
 
 def invalid_amounts(cleaned: DataFrame) -> DataFrame:
@@ -65,11 +66,10 @@ def run_clean_and_totals(spark: SparkSession, lines: DataFrame, layout: LineLayo
 
 
 def all_totals(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
-    """Run the clean and totals jobs of every source under ``root``."""
-    return {
-        layout.source: run_clean_and_totals(spark, read_lines(spark, tables_dir, layout.source), layout, root)
-        for layout in LAYOUTS
-    }
+    """Run the clean and totals jobs of every source under ``root``, the sources side by side."""
+    return run_per_source(
+        lambda layout: run_clean_and_totals(spark, read_lines(spark, tables_dir, layout.source), layout, root)
+    )
 
 
 def _totals_job(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFrame:

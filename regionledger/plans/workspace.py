@@ -8,9 +8,17 @@ runs never overwrite each other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TYPE_CHECKING, TypeVar
 
 from pyspark.sql import SparkSession
 
+if TYPE_CHECKING:
+    from regionledger.operators import LineLayout
+
+T = TypeVar("T")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; fails when none is configured."""
@@ -23,3 +31,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job``."""
     return f"{shared_dir(spark)}/regionledger/{job}/{uuid.uuid4().hex}"
+
+
+def run_per_source(job: Callable[[LineLayout], T]) -> dict[str, T]:
+    """Run ``job`` for every fact source, submitting the three Spark jobs side by side.
+
+    The sources are independent, so their jobs share the cluster instead of
+    queueing behind each other; a failure in any source is raised.
+    """
+    from regionledger.operators import LAYOUTS
+
+    with ThreadPoolExecutor(max_workers=len(LAYOUTS)) as pool:
+        futures = {layout.source: pool.submit(job, layout) for layout in LAYOUTS}
+        return {source: future.result() for source, future in futures.items()}

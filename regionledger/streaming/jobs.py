@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.functions import exact_sum, fits_long, is_valid_amount, parse_amount
+from regionledger.functions import exact_sum, fits_long, is_valid_amount
 from regionledger.operators import LAYOUTS, broadcast_if_small, clean_lines, rejected_lines, require
 from regionledger.plans.report import REPORT_COLUMNS, complete_report
 from regionledger.sources.landing import MANIFEST_SCHEMA, described_files, land_files
@@ -119,7 +119,7 @@ def run_clean_stream(spark: SparkSession, landing_dir: str, out_root: str, files
 
 def _batch_sums(kept: DataFrame) -> DataFrame:
     valid = kept.where(is_valid_amount("amount"))
-    return valid.groupBy("source", "province").agg(exact_sum(parse_amount("amount")).alias("total"))
+    return valid.groupBy("source", "province").agg(exact_sum(F.col("amount").try_cast("long")).alias("total"))
 
 
 def _merge_totals(previous: DataFrame, batch_sums: DataFrame) -> DataFrame:
