@@ -19,17 +19,24 @@ from regionledger.functions import exact_sum, fits_long
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def sum_by_key(df: DataFrame, key: str, amount: str, total: str = "total") -> DataFrame:
-    """``(key, total BIGINT)``: exact integer sum per exact key.
+def sum_by_key(
+    df: DataFrame, key: str | Sequence[str], amount: str, total: str = "total", rows: str | None = None
+) -> DataFrame:
+    """``(key..., total BIGINT)``: exact integer sum per exact key.
 
     Partial sums never wrap; a total outside the BIGINT range fails the job
     naming the key (the guard is a filter, so it survives column pruning).
+    With ``rows`` the row count per key is added under that name.
     """
-    summed = df.groupBy(key).agg(exact_sum(amount).alias(total))
+    keys = [key] if isinstance(key, str) else list(key)
+    aggs = [exact_sum(amount).alias(total)] + ([F.count(F.lit(1)).alias(rows)] if rows else [])
+    summed = df.groupBy(*keys).agg(*aggs)
+    key_text = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
     guard = F.when(fits_long(total), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("total outside the 64-bit range for key: "), F.col(key).cast("string")))
+        F.raise_error(F.concat(F.lit("total outside the 64-bit range for key: "), key_text))
     )
-    return summed.where(guard).select(key, F.col(total).cast("long").alias(total))
+    extra = [rows] if rows else []
+    return summed.where(guard).select(*keys, *extra, F.col(total).cast("long").alias(total))
 
 
 def union_sources(frames: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
