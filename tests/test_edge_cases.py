@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from fixture_rows import line_frame, revenue_frame
+from delivery_rows import line_frame, revenue_frame
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 

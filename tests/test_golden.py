@@ -6,7 +6,7 @@ import glob
 import os
 
 import pytest
-from fixture_rows import (
+from delivery_rows import (
     EXPECTED_REPORT_TEXT,
     EXPECTED_TOTALS,
     FACT_LINES,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from compare import evaluates_python, plan_text
-from fixture_rows import line_frame
+from delivery_rows import line_frame
 
 from regionledger.operators import BANK, NETWORK, clean_lines
 from regionledger.plans.report import complete_report

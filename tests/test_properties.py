@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fixture_rows import line_frame
+from delivery_rows import line_frame
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from fixture_rows import EXPECTED_TOTALS, FILE_NAMES, revenue_frame, write_landing
+from delivery_rows import EXPECTED_TOTALS, FILE_NAMES, revenue_frame, write_landing
 
 from regionledger.sources.revenue import revenue_lookup
 from regionledger.streaming.jobs import run_clean_stream, run_ingest_stream, run_report_stream, run_totals_stream
