@@ -97,20 +97,37 @@ def filesystem_of(path: str):
 
 
 def _copy_files(raw_dir: str):
-    """A ``mapInPandas`` function copying each listed file under ``raw_dir``."""
+    """A ``mapInPandas`` function copying each listed file under ``raw_dir``.
+
+    The returned function uses only the standard library, pandas and pyarrow,
+    so executors need nothing else installed to run it.
+    """
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_fs, out_root = filesystem_of(raw_dir)
+        import os as os_
+        from urllib.parse import unquote as unquote_
+        from urllib.parse import urlparse as urlparse_
+
+        import pandas as pd_
+        import pyarrow.fs as pafs
+
+        def open_fs(path: str):
+            parsed = urlparse_(path)
+            if parsed.scheme in ("", "file"):
+                return pafs.LocalFileSystem(), unquote_(parsed.path if parsed.scheme else path)
+            return pafs.FileSystem.from_uri(path)
+
+        out_fs, out_root = open_fs(raw_dir)
         for pdf in batches:
             rows = []
             for path, name, size, dataset in zip(pdf["path"], pdf["file_name"], pdf["size_bytes"], pdf["dataset"]):
-                in_fs, in_path = filesystem_of(path)
+                in_fs, in_path = open_fs(path)
                 target = f"{out_root.rstrip('/')}/{dataset}/{name}"
-                out_fs.create_dir(os.path.dirname(target), recursive=True)
+                out_fs.create_dir(os_.path.dirname(target), recursive=True)
                 copied, newlines, last = 0, 0, b""
                 with in_fs.open_input_stream(in_path) as src, out_fs.open_output_stream(target) as dst:
                     while True:
-                        chunk = src.read(COPY_CHUNK_BYTES)
+                        chunk = src.read(chunk_bytes)
                         if not chunk:
                             break
                         dst.write(chunk)
@@ -122,8 +139,9 @@ def _copy_files(raw_dir: str):
                     raise OSError(f"short copy of {name}: listed {size} bytes, read {copied}, landed {landed}")
                 lines = newlines + (1 if copied and last != b"\n" else 0)
                 rows.append((dataset, name, lines, copied))
-            yield pd.DataFrame(rows, columns=["dataset", "file_name", "lines", "size_bytes"])
+            yield pd_.DataFrame(rows, columns=["dataset", "file_name", "lines", "size_bytes"])
 
+    chunk_bytes = COPY_CHUNK_BYTES
     return copy
 
 
