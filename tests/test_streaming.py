@@ -68,3 +68,35 @@ def test_ingest_stream_lands_each_file_once(spark, scratch):
         with open(os.path.join(scratch, "out", "raw", r.dataset, r.file_name), "rb") as a:
             with open(os.path.join(scratch, "delivery", r.file_name), "rb") as b:
                 assert a.read() == b.read()
+
+
+def forget_last_commit(checkpoint: str) -> int:
+    """Drop the newest commit marker this test's run wrote, as if it crashed before committing."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return last
+
+
+def test_replayed_batch_neither_drops_nor_repeats_rows(spark, scratch):
+    source = os.path.join(scratch, "delivery")
+    write_landing(source)
+    out = os.path.join(scratch, "out")
+    first = sorted(tuple(r) for r in run_clean_stream(spark, source, out).collect())
+    replayed = forget_last_commit(os.path.join(out, "_checkpoint"))
+    assert replayed >= 1
+    again = sorted(tuple(r) for r in run_clean_stream(spark, source, out).collect())
+    assert again == first
+
+
+def test_replayed_totals_batch_rebuilds_the_same_snapshot(spark, scratch):
+    source = os.path.join(scratch, "delivery")
+    write_landing(source)
+    out = os.path.join(scratch, "out")
+    run_totals_stream(spark, source, out).collect()
+    forget_last_commit(os.path.join(out, "_checkpoint"))
+    totals = run_totals_stream(spark, source, out).collect()
+    assert {(r.source, r.province): r.total for r in totals} == EXPECTED_TOTALS
