@@ -32,6 +32,11 @@ def write_lines(df: DataFrame, path: str) -> None:
     df.select("value").write.mode("overwrite").text(path)
 
 
+def read_own_text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text this package wrote: split at line feeds only, as they were written."""
+    return spark.read.option("lineSep", "\n").text(path)
+
+
 def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read comma-joined lines back into string columns.
 
@@ -39,7 +44,7 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     must be free of commas (keys and amounts always are).
     """
     parts = F.split(F.col("value"), ",", len(columns))
-    return spark.read.text(path).select(*[F.get(parts, i).alias(c) for i, c in enumerate(columns)])
+    return read_own_text(spark, path).select(*[F.get(parts, i).alias(c) for i, c in enumerate(columns)])
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +60,7 @@ def read_tagged(spark: SparkSession, pattern: str, labels: Sequence[str]) -> Dat
     ``source`` is the immediate parent folder's name when it is one of
     ``labels``, else NULL; no other part of the path is looked at.
     """
-    lines = spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("_path"))
+    lines = read_own_text(spark, pattern).select("value", F.col("_metadata.file_path").alias("_path"))
     parent = F.element_at(F.split(F.col("_path"), "/"), -2)
     source = F.when(parent.isin(*labels), parent)
     return lines.select(source.alias("source"), "value")
