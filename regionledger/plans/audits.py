@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionledger.functions import field_at, is_valid_amount
+from regionledger.functions.text import CONTROL_AND_SPACE
 from regionledger.operators import (
     BANK,
+    broadcast_if_small,
     LAYOUTS,
     clean_lines,
     province_of,
@@ -22,11 +24,18 @@ from regionledger.operators import (
     well_formed,
     with_fields,
 )
-from regionledger.sources.tables import read_all_lines, read_lines
+from regionledger.plans.totals import all_totals, read_written_totals
+from regionledger.plans.workspace import run_folder
+from regionledger.sources.revenue import revenue_lookup
+from regionledger.sources.tables import REVENUE_TABLE, read_all_lines, read_lines, read_table
 
 # Position of the currency code in a loan line.
 LOAN_CURRENCY = 5
 
+# What a reader would strip from a padded key: U+0000..U+0020, the
+# ideographic space U+3000 and the byte-order mark U+FEFF.
+KEY_PADDING = CONTROL_AND_SPACE + "\u3000\ufeff"
+
 
 def currency_mix_of(loan_lines: DataFrame) -> DataFrame:
     """``province, currency, rows, total``: summed loan rows split by currency."""
@@ -71,3 +80,29 @@ def late_deliveries_of(lines: dict[str, DataFrame], report_year: int = 2017) ->
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What files delivered after 2017 add to each province's totals."""
     return late_deliveries_of(read_all_lines(spark, tables_dir))
+
+
+def key_variants_of(long_totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``source, province, total, normalized, recoverable`` for totals keys that are not revenue provinces.
+
+    ``normalized`` is the key with ``KEY_PADDING`` stripped from both ends;
+    ``recoverable`` tells whether that form is a revenue province, i.e.
+    whether padding alone keeps the amount out of the report.
+    """
+    provinces = broadcast_if_small(lookup.select("province").distinct())
+    unmatched = long_totals.join(provinces, "province", "left_anti")
+    normalized = F.btrim(F.col("province"), F.lit(KEY_PADDING))
+    keyed = unmatched.select("source", "province", "total", normalized.alias("normalized"))
+    matches = provinces.select(F.col("province").alias("normalized"), F.lit(True).alias("recoverable"))
+    joined = keyed.join(matches, "normalized", "left")
+    return joined.select(
+        "source", "province", "total", "normalized", F.coalesce("recoverable", F.lit(False)).alias("recoverable")
+    )
+
+
+def key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals keys that miss the revenue lookup, with the amount each carries and whether trimming recovers it."""
+    root = run_folder(spark, "key_variants")
+    all_totals(spark, tables_dir, root)
+    lookup = revenue_lookup(read_table(spark, tables_dir, REVENUE_TABLE))
+    return key_variants_of(read_written_totals(spark, root), lookup)

@@ -30,3 +30,19 @@ def test_late_deliveries_keep_only_files_after_the_year(spark):
     df = spark.createDataFrame(rows, "file_name string, value string, landed_at timestamp")
     got = [tuple(r) for r in late_deliveries_of({"estate": df}).collect()]
     assert got == [("estate", "estate_invest_2017_000002.csv", late, "北京市", 2, 12)]
+
+
+def test_key_variants_flags_keys_that_padding_alone_keeps_out(spark):
+    from regionledger.plans.audits import key_variants_of
+
+    totals = spark.createDataFrame(
+        [("bank", "广东省", 1), ("bank", " 广东省\t", 2), ("bank", "　北京市", 3), ("estate", "广东", 4)],
+        "source string, province string, total long",
+    )
+    lookup = spark.createDataFrame([("广东省", 10), ("北京市", 20)], "province string, revenue_base long")
+    got = sorted(tuple(r) for r in key_variants_of(totals, lookup).collect())
+    assert got == [
+        ("bank", " 广东省\t", 2, "广东省", True),
+        ("bank", "　北京市", 3, "北京市", True),
+        ("estate", "广东", 4, "广东", False),
+    ]
