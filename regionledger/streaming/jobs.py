@@ -20,6 +20,7 @@ the meantime; files already committed are never processed twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +69,7 @@ def _kept_and_rejected(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
             )
         )
         rejected.append(rejected_lines(lines, layout))
-    k, r = kept[0], rejected[0]
-    for i in (1, 2):
-        k, r = k.unionByName(kept[i]), r.unionByName(rejected[i])
-    return k, r
+    return reduce(DataFrame.unionByName, kept), reduce(DataFrame.unionByName, rejected)
 
 
 # --- ingest -----------------------------------------------------------------
@@ -187,3 +185,16 @@ def run_report_stream(
 
     _start(fact_line_stream(spark, landing_dir, files_per_batch), sink, f"{out_root}/_checkpoint", "report_refresh")
     return read_snapshot(spark, report, REPORT_SCHEMA)
+
+
+# --- reading the side tables -------------------------------------------------
+
+
+def read_stream_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """Lines the clean stream dropped, with the first rule each breaks."""
+    return read_batches(spark, f"{out_root}/rejects", REJECTS_SCHEMA)
+
+
+def read_stream_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """Kept rows whose amount is invalid, set aside by the totals and report streams."""
+    return read_batches(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA)

@@ -100,3 +100,19 @@ def test_replayed_totals_batch_rebuilds_the_same_snapshot(spark, scratch):
     forget_last_commit(os.path.join(out, "_checkpoint"))
     totals = run_totals_stream(spark, source, out).collect()
     assert {(r.source, r.province): r.total for r in totals} == EXPECTED_TOTALS
+
+
+def test_stream_side_tables_account_for_every_line(spark, scratch):
+    from delivery_rows import FACT_LINES
+
+    from regionledger.streaming.jobs import read_stream_quarantine, read_stream_rejects
+
+    source = os.path.join(scratch, "delivery")
+    write_landing(source)
+    out = os.path.join(scratch, "out")
+    kept = run_clean_stream(spark, source, out).count()
+    rejected = read_stream_rejects(spark, out).count()
+    assert kept + rejected == sum(len(v) for v in FACT_LINES.values())
+    totals_out = os.path.join(scratch, "totals")
+    run_totals_stream(spark, source, totals_out).collect()
+    assert read_stream_quarantine(spark, totals_out).count() == 0
