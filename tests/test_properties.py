@@ -75,3 +75,45 @@ def test_totals_conserve_valid_amounts_whatever_the_partitioning(spark, rows, pa
     assert got == expected
     reordered = line_frame(spark, "estate", list(reversed(lines))).orderBy(F.rand(7))
     assert {r.province: r.total for r in totals_of(clean_lines(reordered, ESTATE)).collect()} == expected
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from(["bank", "estate", "network"]), st.text(alphabet="广东北京 \t省市ab", min_size=1, max_size=6)), min_size=1, max_size=60, unique=True),
+    st.integers(min_value=1, max_value=9),
+)
+def test_number_rows_matches_sorted_model(spark, rows, partitions):
+    from regionledger.operators import number_rows
+
+    df = spark.createDataFrame(rows, "source string, province string").repartition(partitions)
+    got = {(r.source, r.province): r.line_no for r in number_rows(df, ["province"], within=["source"]).collect()}
+    expected = {}
+    for source in {s for s, _ in rows}:
+        keys = sorted((p for s, p in rows if s == source), key=lambda p: p.encode("utf-8"))
+        expected.update({(source, p): i + 1 for i, p in enumerate(keys)})
+    assert got == expected
+
+
+REVENUE_LINE = st.one_of(
+    st.tuples(st.sampled_from(["广东省", " 广东省", "北京市\t", "　上海市"]), st.integers(0, 10**6)).map(
+        lambda t: f"{t[0]},{t[1] / 100}"
+    ),
+    st.just(""),
+)
+
+
+@SETTINGS
+@given(st.lists(REVENUE_LINE, min_size=1, max_size=15))
+def test_revenue_lookup_matches_model(spark, lines):
+    from delivery_rows import revenue_frame
+
+    from regionledger.sources.revenue import revenue_lookup
+
+    expected = {}
+    for line in lines:
+        if line == "":
+            break
+        key, text = line.split(",")
+        expected[key.strip(" \t")] = text
+    got = {r.province: r.revenue_text for r in revenue_lookup(revenue_frame(spark, lines)).collect()}
+    assert got == expected
