@@ -8,8 +8,9 @@ count) turns positions into global numbers.  The sorted, position-tagged rows
 are checkpointed to the session's checkpoint folder, so both passes see the
 same partitions even when tasks are retried.
 
-The ordering key must be unique within each group (a province per source, a
-province per report) for the numbering to be deterministic.
+Numbers are consecutive in any case; when the ordering key is unique within
+each group (a province per source, a province per report) they are also
+deterministic, otherwise tied rows take their numbers in an arbitrary order.
 """
 
 from __future__ import annotations
