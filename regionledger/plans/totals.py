@@ -18,6 +18,7 @@ from regionledger.operators import (
     LineLayout,
     number_rows,
     pivot_sources,
+    require,
     sum_by_key,
     union_sources,
 )
@@ -30,8 +31,26 @@ SOURCES = tuple(layout.source for layout in LAYOUTS)
 TOTAL_COLUMNS = ["province", "total"]
 
 
-def totals_of(cleaned: DataFrame) -> DataFrame:
-    """``province, total``: exact sums of the valid amounts per exact province."""
+def totals_of(cleaned: DataFrame, on_invalid: str = "drop") -> DataFrame:
+    """``province, total``: exact sums of the valid amounts per exact province.
+
+    ``on_invalid="drop"`` leaves rows with an invalid amount out (they belong
+    in the quarantine, see :func:`invalid_amounts`); ``"error"`` fails the job
+    on the first one, naming its amount and province.
+    """
+    if on_invalid == "error":
+        cleaned = require(
+            cleaned,
+            is_valid_amount("amount"),
+            F.concat(
+                F.lit("invalid amount '"),
+                F.coalesce(F.col("amount"), F.lit("")),
+                F.lit("' for province "),
+                F.col("province"),
+            ),
+        )
+    elif on_invalid != "drop":
+        raise ValueError(f"on_invalid must be 'drop' or 'error', not {on_invalid!r}")
     valid = cleaned.where(is_valid_amount("amount"))
     # The filter already checked the text, so a plain cast is exact here.
     return sum_by_key(valid.select("province", F.col("amount").try_cast("long").alias("amount")), "province", "amount")

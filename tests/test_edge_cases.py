@@ -214,3 +214,27 @@ def test_overwrite_replaces_only_the_target(spark, scratch):
     write_records(two, a, ["province", "total"])
     assert [tuple(r) for r in read_totals(spark, a).collect()] == [("y", 2)]
     assert [tuple(r) for r in read_totals(spark, b).collect()] == [("x", 1)]
+
+
+def test_totals_can_fail_on_the_first_invalid_amount(spark):
+    kept = clean_lines(line_frame(spark, "estate", ["p,北京市,c,t,1.5,m,d,s,x", "p,北京市,c,t,2,m,d,s,x"]), ESTATE)
+    assert totals_of(kept).first().total == 2
+    with pytest.raises(PySparkException, match="1.5"):
+        totals_of(kept, on_invalid="error").collect()
+    with pytest.raises(ValueError):
+        totals_of(kept, on_invalid="ignore")
+
+
+def test_merge_on_missing_drop_keep_error(spark):
+    from regionledger.plans.report import merge_totals
+
+    long_totals = spark.createDataFrame(
+        [("bank", "广东省", 100000000), ("estate", "广东省", 200000000), ("network", "广东省", 300000000), ("bank", "广东", 5)],
+        "source string, province string, total long",
+    )
+    lookup = spark.createDataFrame([("广东省", 100000000), ("西藏自治区", 1)], "province string, revenue_base long")
+    assert [tuple(r) for r in merge_totals(long_totals, lookup).collect()] == [("广东省", 1.0, 1.0, 2.0, 3.0)]
+    kept = sorted(tuple(r) for r in merge_totals(long_totals, lookup, on_missing="keep").collect())
+    assert kept == [("广东", None, 0.0, None, None), ("广东省", 1.0, 1.0, 2.0, 3.0)]
+    with pytest.raises(PySparkException, match="广东"):
+        merge_totals(long_totals, lookup, on_missing="error").count()
