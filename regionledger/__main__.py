@@ -2,13 +2,14 @@
 
     python -m regionledger report --landing DIR --out DIR
     python -m regionledger job NAME --tables DIR [--out DIR]
-    python -m regionledger stream {ingest,clean,totals,report} --landing DIR --out DIR [--tables DIR]
+    python -m regionledger stream {ingest,clean,totals,report} --landing DIR --out DIR [--tables DIR] [--every 1m]
     python -m regionledger list
 
 ``report`` runs the whole chain from a landing directory.  ``job`` runs one
 table-based job and writes its rows as Parquet to ``--out`` (or shows the
 first rows).  ``stream`` processes the files that have landed since the last
-run of the same output root.  Spark settings come from the usual places
+run of the same output root, or with ``--every`` keeps running and takes new
+files at that interval.  Spark settings come from the usual places
 (``spark-submit`` options, ``spark-defaults.conf``); ``spark.checkpoint.dir``
 must name a shared folder.
 """
@@ -75,10 +76,26 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     stream.add_argument("--out", required=True)
     stream.add_argument("--tables", help="tables holding revenue_lines (report stream only)")
     stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--every", help="keep running, one micro-batch per interval (e.g. '1 minute')")
     sub.add_parser("list", help="list the table-based jobs")
     return parser.parse_args(argv)
 
 
+def start_stream(spark: SparkSession, args: argparse.Namespace):
+    """Start the chosen stream on a processing-time trigger; the running query."""
+    n, every = args.files_per_batch, args.every
+    if args.kind == "ingest":
+        return streams.start_ingest_stream(spark, args.landing, args.out, n, every)
+    if args.kind == "clean":
+        return streams.start_clean_stream(spark, args.landing, args.out, n, every)
+    if args.kind == "totals":
+        return streams.start_totals_stream(spark, args.landing, args.out, n, every)
+    if not args.tables:
+        raise SystemExit("the report stream needs --tables for the revenue lookup")
+    lookup = revenue_lookup(read_table(spark, args.tables, REVENUE_TABLE))
+    return streams.start_report_stream(spark, args.landing, lookup, args.out, n, every)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     if args.command == "list":
@@ -92,6 +109,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
             return 0
+    elif args.every:
+        query = start_stream(spark, args)
+        query.awaitTermination()
+        return 0
     else:
         n = args.files_per_batch
         if args.kind == "ingest":

@@ -1,10 +1,12 @@
 """Streaming versions of ingest, clean, totals and the report.
 
-Each ``run_*`` function starts an available-now query over a landing
-directory, waits until every file present has been processed and returns the
-resulting table.  Run it again later (or after a crash) with the same
-checkpoint and output folders and it continues with the files that landed in
-the meantime; files already committed are never processed twice.
+Each ``start_*`` function starts a query over a landing directory that takes
+new files every ``every`` (a processing-time trigger) and returns the running
+query.  Each ``run_*`` function runs the same query once over the files
+present (an available-now trigger), waits and returns the resulting table;
+run it again later, or after a crash, with the same output root and it
+continues with the files that landed in the meantime.  Files already
+committed are never processed twice.
 
 * ingest: each new data file is copied under ``raw/<dataset>/`` and appended
   to the manifest.
@@ -24,6 +26,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from regionledger.functions import exact_sum, fits_long, is_valid_amount
 from regionledger.operators import LAYOUTS, broadcast_if_small, clean_lines, rejected_lines, require
@@ -48,15 +51,13 @@ REPORT_SCHEMA = "province string, revenue double, bank double, estate double, ne
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_drained(query)
+def _start(
+    stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Start the query: a micro-batch every ``every`` (e.g. ``"1 minute"``), or once over what is there."""
+    writer = stream.writeStream.queryName(name).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _kept_and_rejected(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,8 +76,10 @@ def _kept_and_rejected(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 # --- ingest -----------------------------------------------------------------
 
 
-def run_ingest_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
-    """Land new data files of ``landing_dir`` under ``out_root/raw``; the manifest so far."""
+def start_ingest_stream(
+    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1, every: str | None = "1 minute"
+) -> StreamingQuery:
+    """Land each new data file of ``landing_dir`` under ``out_root/raw`` and append it to the manifest."""
     raw, manifest = f"{out_root}/raw", f"{out_root}/manifest"
     listed = (
         spark.readStream.format("binaryFile")
@@ -90,15 +93,22 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, out_root: str, file
     def sink(batch: DataFrame, batch_id: int) -> None:
         land_files(described_files(batch), raw).write.mode("overwrite").parquet(batch_folder(manifest, batch_id))
 
-    _start(listed, sink, f"{out_root}/_checkpoint", "ingest_stream")
-    return read_batches(spark, manifest, MANIFEST_SCHEMA)
+    return _start(listed, sink, f"{out_root}/_checkpoint", "ingest_stream", every)
+
+
+def run_ingest_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+    """Land the data files not landed yet, then return the manifest so far."""
+    run_until_drained(start_ingest_stream(spark, landing_dir, out_root, files_per_batch, every=None))
+    return read_batches(spark, f"{out_root}/manifest", MANIFEST_SCHEMA)
 
 
 # --- clean ------------------------------------------------------------------
 
 
-def run_clean_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
-    """Append kept rows to ``out_root/cleaned`` and drops to ``out_root/rejects``; the cleaned rows."""
+def start_clean_stream(
+    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1, every: str | None = "1 minute"
+) -> StreamingQuery:
+    """Append kept rows of new files to ``out_root/cleaned`` and dropped lines to ``out_root/rejects``."""
     cleaned, rejects = f"{out_root}/cleaned", f"{out_root}/rejects"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -108,8 +118,14 @@ def run_clean_stream(spark: SparkSession, landing_dir: str, out_root: str, files
         rejected.write.mode("overwrite").parquet(batch_folder(rejects, batch_id))
         batch.unpersist()
 
-    _start(fact_line_stream(spark, landing_dir, files_per_batch), sink, f"{out_root}/_checkpoint", "clean_stream")
-    return read_batches(spark, cleaned, CLEANED_SCHEMA)
+    stream = fact_line_stream(spark, landing_dir, files_per_batch)
+    return _start(stream, sink, f"{out_root}/_checkpoint", "clean_stream", every)
+
+
+def run_clean_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+    """Clean the files not processed yet, then return all cleaned rows so far."""
+    run_until_drained(start_clean_stream(spark, landing_dir, out_root, files_per_batch, every=None))
+    return read_batches(spark, f"{out_root}/cleaned", CLEANED_SCHEMA)
 
 
 # --- totals -----------------------------------------------------------------
@@ -146,25 +162,43 @@ def _update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, out_roo
     return sums
 
 
-def run_totals_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
-    """Keep running per-(source, province) totals under ``out_root/totals``; the current totals."""
+def start_totals_stream(
+    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1, every: str | None = "1 minute"
+) -> StreamingQuery:
+    """Keep running per-(source, province) totals under ``out_root/totals`` as files land."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _update_totals(spark, batch, batch_id, out_root)
         batch.unpersist()
 
-    _start(fact_line_stream(spark, landing_dir, files_per_batch), sink, f"{out_root}/_checkpoint", "totals_stream")
+    stream = fact_line_stream(spark, landing_dir, files_per_batch)
+    return _start(stream, sink, f"{out_root}/_checkpoint", "totals_stream", every)
+
+
+def run_totals_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+    """Add the files not processed yet to the running totals, then return the totals."""
+    run_until_drained(start_totals_stream(spark, landing_dir, out_root, files_per_batch, every=None))
+    return read_running_totals(spark, out_root)
+
+
+def read_running_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest running totals of a totals or report stream (``source, province, total``)."""
     return totals_as_long(read_snapshot(spark, f"{out_root}/totals", TOTALS_SCHEMA))
 
 
 # --- report -----------------------------------------------------------------
 
 
-def run_report_stream(
-    spark: SparkSession, landing_dir: str, lookup: DataFrame, out_root: str, files_per_batch: int = 1
-) -> DataFrame:
-    """Keep the report table under ``out_root/report`` current; its rows.
+def start_report_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    lookup: DataFrame,
+    out_root: str,
+    files_per_batch: int = 1,
+    every: str | None = "1 minute",
+) -> StreamingQuery:
+    """Keep the report table under ``out_root/report`` current as files land.
 
     ``lookup`` is the fixed revenue lookup (``province, revenue_base``).
     """
@@ -183,8 +217,21 @@ def run_report_stream(
         upserted.write.mode("overwrite").parquet(version_folder(report, batch_id))
         batch.unpersist()
 
-    _start(fact_line_stream(spark, landing_dir, files_per_batch), sink, f"{out_root}/_checkpoint", "report_refresh")
-    return read_snapshot(spark, report, REPORT_SCHEMA)
+    stream = fact_line_stream(spark, landing_dir, files_per_batch)
+    return _start(stream, sink, f"{out_root}/_checkpoint", "report_refresh", every)
+
+
+def run_report_stream(
+    spark: SparkSession, landing_dir: str, lookup: DataFrame, out_root: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Bring the report table up to date with the files landed so far; its rows."""
+    run_until_drained(start_report_stream(spark, landing_dir, lookup, out_root, files_per_batch, every=None))
+    return read_report_table(spark, out_root)
+
+
+def read_report_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest report table of a report stream."""
+    return read_snapshot(spark, f"{out_root}/report", REPORT_SCHEMA)
 
 
 # --- reading the side tables -------------------------------------------------

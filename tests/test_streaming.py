@@ -116,3 +116,25 @@ def test_stream_side_tables_account_for_every_line(spark, scratch):
     totals_out = os.path.join(scratch, "totals")
     run_totals_stream(spark, source, totals_out).collect()
     assert read_stream_quarantine(spark, totals_out).count() == 0
+
+
+def test_continuous_clean_stream_picks_up_files_as_they_land(spark, scratch):
+    from delivery_rows import FACT_LINES
+
+    from regionledger.streaming.jobs import read_batches, start_clean_stream, CLEANED_SCHEMA
+
+    source = os.path.join(scratch, "delivery")
+    write_landing(source)
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    out = os.path.join(scratch, "out")
+    query = start_clean_stream(spark, feed, out, files_per_batch=2, every="1 second")
+    try:
+        for name in sorted(os.listdir(source)):
+            if os.path.isfile(os.path.join(source, name)):
+                shutil.copy2(os.path.join(source, name), os.path.join(feed, name))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    kept = read_batches(spark, os.path.join(out, "cleaned"), CLEANED_SCHEMA).count()
+    assert kept == sum(1 for lines in FACT_LINES.values() for v in lines if v.startswith("keep"))
