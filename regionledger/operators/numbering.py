@@ -42,6 +42,9 @@ def number_rows(
     runs = runs.select(
         "_part", *within, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = tagged.join(broadcast_if_small(runs), ["_part", *within])
+    # Without groups the run table has at most one row per partition, a bound
+    # known in advance; with groups its size is checked before broadcasting.
+    small_runs = F.broadcast(runs) if not within else broadcast_if_small(runs)
+    numbered = tagged.join(small_runs, ["_part", *within])
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
     return numbered.withColumn(name, line_no).drop("_part", "_pos", "_first", "_before")
