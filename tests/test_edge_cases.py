@@ -238,3 +238,21 @@ def test_merge_on_missing_drop_keep_error(spark):
     assert kept == [("广东", None, 0.0, None, None), ("广东省", 1.0, 1.0, 2.0, 3.0)]
     with pytest.raises(PySparkException, match="广东"):
         merge_totals(long_totals, lookup, on_missing="error").count()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_rules_hold_with_and_without_ansi_mode(spark, ansi):
+    from regionledger.functions import parse_amount, to_report_units
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([("k", 9223372036854775807), ("k", 1)], "k string, a long")
+        with pytest.raises(PySparkException):
+            sum_by_key(df, "k", "a").collect()
+        amounts = spark.createDataFrame([("9223372036854775808",), ("+7",), (" 7",)], "v string")
+        assert [r.p for r in amounts.select(parse_amount("v").alias("p")).collect()] == [None, 7, None]
+        units = spark.createDataFrame([(-999999,), (199999999,)], "v long")
+        assert [r.u for r in units.select(to_report_units("v").alias("u")).collect()] == [0.0, 1.99]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
