@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.functions import is_valid_amount
+from regionledger.functions import field_at, is_valid_amount, join_record
 from regionledger.operators import (
     BANK,
     ESTATE,
@@ -20,6 +20,7 @@ from regionledger.operators import (
     NETWORK,
     LineLayout,
     clean_lines,
+    province_of,
     rejected_lines,
     union_sources,
     well_formed,
@@ -42,6 +43,31 @@ def run_clean(spark: SparkSession, lines: DataFrame, layout: LineLayout, out: st
     return read_records(spark, out, CLEANED_COLUMNS)
 
 
+def run_clean_with_rejects(spark: SparkSession, lines: DataFrame, layout: LineLayout, out: str) -> DataFrame:
+    """Clean one source in a single scan, writing kept and dropped lines side by side.
+
+    Kept lines go to ``out/outcome=kept`` as ``province,amount`` text and
+    dropped lines, verbatim, to ``out/outcome=rejected``; ``out`` is replaced.
+    One pass over the raw lines serves both, where a separate quarantine job
+    would read them again.  Returns the kept rows as written.
+    """
+    split = with_fields(lines.select("value"))
+    kept = well_formed(layout)
+    text = F.when(kept, join_record(province_of(layout), field_at("fields", layout.amount))).otherwise(F.col("value"))
+    outcome = F.when(kept, F.lit("kept")).otherwise(F.lit("rejected"))
+    split.select(text.alias("value"), outcome.alias("outcome")).write.mode("overwrite").partitionBy("outcome").text(out)
+    parts = F.split(F.col("value"), ",", 2)
+    return read_outcome(spark, out, "kept").select(
+        F.get(parts, 0).alias("province"), F.get(parts, 1).alias("amount")
+    )
+
+
+def read_outcome(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    """``value`` lines of one outcome (``kept`` or ``rejected``) of :func:`run_clean_with_rejects`."""
+    lines = spark.read.schema("value string, outcome string").option("lineSep", "\n").text(out)
+    return lines.where(F.col("outcome") == F.lit(outcome)).select("value")
+
+
 def _clean_job(spark: SparkSession, tables_dir: str, layout: LineLayout, job: str) -> DataFrame:
     lines = read_lines(spark, tables_dir, layout.source)
     return run_clean(spark, lines, layout, run_folder(spark, job))

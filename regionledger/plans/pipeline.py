@@ -5,9 +5,10 @@ zone, cleans and totals each fact dataset, quarantines dropped lines and
 invalid amounts, lists incomplete provinces and writes the report, all under
 one output root:
 
-``raw/<dataset>/``, ``manifest/``, ``cleaned/<source>/``,
-``quarantine/lines/<source>/``, ``quarantine/amounts/<source>/``,
-``totals/<source>/``, ``gaps/``, ``report/``.
+``raw/<dataset>/``, ``manifest/``, ``lines/<source>/outcome=kept/`` (cleaned
+``province,amount`` rows), ``lines/<source>/outcome=rejected/`` (dropped lines,
+verbatim), ``quarantine/amounts/<source>/``, ``totals/<source>/``, ``gaps/``,
+``report/``.  Kept and dropped lines come from one scan of the raw lines.
 
 Each stage reads what the previous stage wrote, so a lost executor never
 forces a recomputation from the raw files, and a rerun on the same input
@@ -19,14 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.operators import LineLayout, rejected_lines
+from regionledger.operators import LineLayout
+from regionledger.plans.clean import run_clean_with_rejects
 from regionledger.plans.report import run_merge
-from regionledger.plans.totals import run_clean_and_totals
+from regionledger.plans.totals import run_totals
 from regionledger.plans.workspace import run_folder, run_per_source
 from regionledger.sources.landing import file_manifest, run_ingest
 from regionledger.sources.revenue import REVENUE_FILE_2017, revenue_lookup
 from regionledger.sources.tables import LISTING_TABLE, read_table
-from regionledger.sources.text import refuse_overlap, write_lines
+from regionledger.sources.text import refuse_overlap
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +71,13 @@ def run_regional_report(
 
     def clean_and_total(layout: LineLayout) -> DataFrame:
         lines = read_landed_lines(spark, f"{raw}/{layout.source}")
-        write_lines(
-            rejected_lines(lines, layout).select(F.col("value")), f"{out_root}/quarantine/lines/{layout.source}"
+        cleaned = run_clean_with_rejects(spark, lines, layout, f"{out_root}/lines/{layout.source}")
+        return run_totals(
+            spark,
+            cleaned,
+            f"{out_root}/totals/{layout.source}",
+            f"{out_root}/quarantine/amounts/{layout.source}",
         )
-        return run_clean_and_totals(spark, lines, layout, out_root)
 
     run_per_source(clean_and_total)
     revenue_lines = read_numbered_lines(spark, f"{raw}/revenue/{revenue_file}")

@@ -61,7 +61,7 @@ def test_whole_chain_from_files_is_rerunnable(spark, scratch):
     rows = run_regional_report(spark, landing, out).collect()
     assert len(rows) == 4
     assert text_of(f"{out}/report") == EXPECTED_REPORT_TEXT
-    first = {p: folder_bytes(f"{out}/{p}") for p in ("report", "gaps", "totals/bank", "cleaned/network")}
+    first = {p: folder_bytes(f"{out}/{p}") for p in ("report", "gaps", "totals/bank", "lines/network/outcome=kept")}
     run_regional_report(spark, landing, out).collect()
     assert {p: folder_bytes(f"{out}/{p}") for p in first} == first
     manifest = {r.file_name: r for r in spark.read.parquet(f"{out}/manifest").collect()}
@@ -78,7 +78,7 @@ def test_whole_chain_from_files_is_rerunnable(spark, scratch):
             assert a.read() == b.read()
     gaps = set(text_of(f"{out}/gaps"))
     assert "西藏自治区,false,false,false,true" in gaps
-    rejected = text_of(f"{out}/quarantine/lines/bank")
+    rejected = text_of(f"{out}/lines/bank/outcome=rejected")
     assert sorted(v.split(",")[0] for v in rejected) == sorted(v.split(",")[0] for v in FACT_LINES["bank"] if v.startswith("drop"))
 
 
