@@ -43,29 +43,41 @@ def run_clean(spark: SparkSession, lines: DataFrame, layout: LineLayout, out: st
     return read_records(spark, out, CLEANED_COLUMNS)
 
 
-def run_clean_with_rejects(spark: SparkSession, lines: DataFrame, layout: LineLayout, out: str) -> DataFrame:
-    """Clean one source in a single scan, writing kept and dropped lines side by side.
+# Where each raw line ends up: kept with a valid amount (summed by the totals),
+# kept with an invalid amount (the amount quarantine), or dropped by cleaning.
+SUMMED, BAD_AMOUNT, REJECTED = "summed", "bad_amount", "rejected"
 
-    Kept lines go to ``out/outcome=kept`` as ``province,amount`` text and
-    dropped lines, verbatim, to ``out/outcome=rejected``; ``out`` is replaced.
-    One pass over the raw lines serves both, where a separate quarantine job
-    would read them again.  Returns the kept rows as written.
+
+def run_clean_outcomes(spark: SparkSession, lines: DataFrame, layout: LineLayout, out: str) -> DataFrame:
+    """Clean one source in a single scan, writing every line under its outcome.
+
+    Kept lines go to ``out/outcome=summed`` or ``out/outcome=bad_amount`` as
+    ``province,amount`` text (together: the cleaned dataset); dropped lines go
+    verbatim to ``out/outcome=rejected``.  ``out`` is replaced.  One pass over
+    the raw lines serves the cleaned rows and both quarantines.  Returns the
+    kept rows as written.
     """
     split = with_fields(lines.select("value"))
     kept = well_formed(layout)
-    text = F.when(kept, join_record(province_of(layout), field_at("fields", layout.amount))).otherwise(F.col("value"))
-    outcome = F.when(kept, F.lit("kept")).otherwise(F.lit("rejected"))
-    split.select(text.alias("value"), outcome.alias("outcome")).write.mode("overwrite").partitionBy("outcome").text(out)
-    parts = F.split(F.col("value"), ",", 2)
-    return read_outcome(spark, out, "kept").select(
-        F.get(parts, 0).alias("province"), F.get(parts, 1).alias("amount")
+    amount = field_at("fields", layout.amount)
+    text = F.when(kept, join_record(province_of(layout), amount)).otherwise(F.col("value"))
+    outcome = (
+        F.when(~kept, F.lit(REJECTED)).when(is_valid_amount(amount), F.lit(SUMMED)).otherwise(F.lit(BAD_AMOUNT))
     )
+    split.select(text.alias("value"), outcome.alias("outcome")).write.mode("overwrite").partitionBy("outcome").text(out)
+    return read_cleaned_outcomes(spark, out, SUMMED, BAD_AMOUNT)
 
 
-def read_outcome(spark: SparkSession, out: str, outcome: str) -> DataFrame:
-    """``value`` lines of one outcome (``kept`` or ``rejected``) of :func:`run_clean_with_rejects`."""
+def read_outcome(spark: SparkSession, out: str, *outcomes: str) -> DataFrame:
+    """``value`` lines of the given outcomes of :func:`run_clean_outcomes`."""
     lines = spark.read.schema("value string, outcome string").option("lineSep", "\n").text(out)
-    return lines.where(F.col("outcome") == F.lit(outcome)).select("value")
+    return lines.where(F.col("outcome").isin(*outcomes)).select("value")
+
+
+def read_cleaned_outcomes(spark: SparkSession, out: str, *outcomes: str) -> DataFrame:
+    """``province, amount`` rows of kept outcomes of :func:`run_clean_outcomes`."""
+    parts = F.split(F.col("value"), ",", 2)
+    return read_outcome(spark, out, *outcomes).select(F.get(parts, 0).alias("province"), F.get(parts, 1).alias("amount"))
 
 
 def _clean_job(spark: SparkSession, tables_dir: str, layout: LineLayout, job: str) -> DataFrame:

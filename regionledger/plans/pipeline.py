@@ -5,10 +5,12 @@ zone, cleans and totals each fact dataset, quarantines dropped lines and
 invalid amounts, lists incomplete provinces and writes the report, all under
 one output root:
 
-``raw/<dataset>/``, ``manifest/``, ``lines/<source>/outcome=kept/`` (cleaned
-``province,amount`` rows), ``lines/<source>/outcome=rejected/`` (dropped lines,
-verbatim), ``quarantine/amounts/<source>/``, ``totals/<source>/``, ``gaps/``,
-``report/``.  Kept and dropped lines come from one scan of the raw lines.
+``raw/<dataset>/``, ``manifest/``, ``lines/<source>/outcome=summed/`` and
+``lines/<source>/outcome=bad_amount/`` (the cleaned ``province,amount`` rows,
+split by amount validity; the second is the amount quarantine),
+``lines/<source>/outcome=rejected/`` (dropped lines, verbatim),
+``totals/<source>/``, ``gaps/``, ``report/``.  All three outcomes of a source
+come from one scan of its raw lines.
 
 Each stage reads what the previous stage wrote, so a lost executor never
 forces a recomputation from the raw files, and a rerun on the same input
@@ -21,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionledger.operators import LineLayout
-from regionledger.plans.clean import run_clean_with_rejects
 from regionledger.plans.report import run_merge
-from regionledger.plans.totals import run_totals
+from regionledger.plans.totals import run_clean_and_totals
 from regionledger.plans.workspace import run_folder, run_per_source
 from regionledger.sources.landing import file_manifest, run_ingest
 from regionledger.sources.revenue import REVENUE_FILE_2017, revenue_lookup
@@ -70,14 +71,7 @@ def run_regional_report(
     run_ingest(spark, landing_dir, raw, f"{out_root}/manifest")
 
     def clean_and_total(layout: LineLayout) -> DataFrame:
-        lines = read_landed_lines(spark, f"{raw}/{layout.source}")
-        cleaned = run_clean_with_rejects(spark, lines, layout, f"{out_root}/lines/{layout.source}")
-        return run_totals(
-            spark,
-            cleaned,
-            f"{out_root}/totals/{layout.source}",
-            f"{out_root}/quarantine/amounts/{layout.source}",
-        )
+        return run_clean_and_totals(spark, read_landed_lines(spark, f"{raw}/{layout.source}"), layout, out_root)
 
     run_per_source(clean_and_total)
     revenue_lines = read_numbered_lines(spark, f"{raw}/revenue/{revenue_file}")

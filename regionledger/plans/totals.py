@@ -1,8 +1,8 @@
 """Total jobs: per-province sums of the cleaned amounts, and their views.
 
-A totals job reads the cleaned dataset its clean job wrote, sets aside rows
-whose amount is not a valid integer (the quarantine), and sums the rest per
-exact province string.  The sum aggregates partially on every map task, so a
+A totals job cleans its source in one scan that files every line under its
+outcome (summed, invalid amount, dropped), then sums the rows with a valid
+amount per exact province string, reading them back from what it wrote.  The sum aggregates partially on every map task, so a
 province holding a third of all rows costs one partial row per task.  Totals
 are written as ``province,total`` lines sorted by the province's UTF-8 bytes.
 """
@@ -22,7 +22,7 @@ from regionledger.operators import (
     sum_by_key,
     union_sources,
 )
-from regionledger.plans.clean import CLEANED_COLUMNS, run_clean
+from regionledger.plans.clean import CLEANED_COLUMNS, SUMMED, read_cleaned_outcomes, run_clean_outcomes
 from regionledger.plans.workspace import run_folder, run_per_source
 from regionledger.sources.tables import read_lines
 from regionledger.sources.text import read_tagged, read_totals, write_records
@@ -72,16 +72,20 @@ def run_totals(spark: SparkSession, cleaned: DataFrame, out: str, quarantine: st
 
 
 def run_clean_and_totals(spark: SparkSession, lines: DataFrame, layout: LineLayout, root: str) -> DataFrame:
-    """Clean one source into ``root/cleaned/<source>``, then total it.
+    """Clean one source into ``root/lines/<source>``, then total it into ``root/totals/<source>``.
 
-    Totals go to ``root/totals/<source>`` and invalid amounts to
-    ``root/quarantine/amounts/<source>``.  The totals read the cleaned text,
-    which cuts the lineage back to the raw lines.
+    One scan of the raw lines writes the kept rows split by amount validity
+    and the dropped lines (see :func:`run_clean_outcomes`); the invalid-amount
+    rows are the quarantine.  The totals read only the rows with a valid
+    amount, from what the clean step wrote, which cuts the lineage back to the
+    raw lines.  Returns the totals as written.
     """
-    cleaned = run_clean(spark, lines, layout, f"{root}/cleaned/{layout.source}")
-    return run_totals(
-        spark, cleaned, f"{root}/totals/{layout.source}", f"{root}/quarantine/amounts/{layout.source}"
-    )
+    out = f"{root}/lines/{layout.source}"
+    run_clean_outcomes(spark, lines, layout, out)
+    summed = read_cleaned_outcomes(spark, out, SUMMED)
+    totals_dir = f"{root}/totals/{layout.source}"
+    write_records(totals_of(summed), totals_dir, TOTAL_COLUMNS, order_by=["province"])
+    return read_totals(spark, totals_dir)
 
 
 def all_totals(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:

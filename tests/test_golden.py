@@ -61,7 +61,7 @@ def test_whole_chain_from_files_is_rerunnable(spark, scratch):
     rows = run_regional_report(spark, landing, out).collect()
     assert len(rows) == 4
     assert text_of(f"{out}/report") == EXPECTED_REPORT_TEXT
-    first = {p: folder_bytes(f"{out}/{p}") for p in ("report", "gaps", "totals/bank", "lines/network/outcome=kept")}
+    first = {p: folder_bytes(f"{out}/{p}") for p in ("report", "gaps", "totals/bank", "lines/network/outcome=summed")}
     run_regional_report(spark, landing, out).collect()
     assert {p: folder_bytes(f"{out}/{p}") for p in first} == first
     manifest = {r.file_name: r for r in spark.read.parquet(f"{out}/manifest").collect()}
