@@ -89,3 +89,15 @@ def test_output_inside_input_is_refused(spark, scratch):
         run_regional_report(spark, landing, os.path.join(landing, "out"))
     with pytest.raises(ValueError):
         run_regional_report(spark, os.path.join(scratch, "landing"), scratch)
+
+
+def test_every_line_lands_under_exactly_one_outcome(spark, scratch):
+    from regionledger.operators import ESTATE
+
+    # Made-up estate lines: one summed, one with a decimal amount, one too short.
+    lines = ["p,北京市,c,t,10,m,d,s,x", "p,北京市,c,t,1.5,m,d,s,x", "p,北京市,c,t,3"]
+    totals = run_clean_and_totals(spark, line_frame(spark, "estate", lines), ESTATE, scratch)
+    assert [tuple(r) for r in totals.collect()] == [("北京市", 10)]
+    assert text_of(f"{scratch}/lines/estate/outcome=summed") == ["北京市,10"]
+    assert text_of(f"{scratch}/lines/estate/outcome=bad_amount") == ["北京市,1.5"]
+    assert text_of(f"{scratch}/lines/estate/outcome=rejected") == ["p,北京市,c,t,3"]
