@@ -44,3 +44,14 @@ def test_revenue_lookup_is_broadcast(spark, data_root):
     plan = plan_text(complete_report(totals, lookup))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_totals_read_only_the_summed_partition(spark, scratch):
+    from regionledger.operators import ESTATE
+    from regionledger.plans.clean import SUMMED, read_cleaned_outcomes, run_clean_outcomes
+
+    lines = line_frame(spark, "estate", ["p,北京市,c,t,10,m,d,s,x", "p,北京市,c,t,x,m,d,s,x", "short"])
+    out = os.path.join(scratch, "lines")
+    run_clean_outcomes(spark, lines, ESTATE, out)
+    plan = plan_text(read_cleaned_outcomes(spark, out, SUMMED))
+    assert "PartitionFilters: [isnotnull(outcome" in plan and "summed" in plan
