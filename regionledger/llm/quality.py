@@ -134,7 +134,7 @@ def limits(sketch: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to the documents that measure() returned, with all their columns.
+    """Add (or replace) ``base_failed`` and ``kept`` to the documents that measure() returned, with all their columns.
 
     The rows are written once, with what columns they have, and read for the sketches and for the verdict. Null
     languages and sources are groups of their own. An empty table gives an empty result.
@@ -149,18 +149,18 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> Da
             F.col("s.lang").alias("lang"),
             F.col("s.source").alias("source"),
             *(F.when(F.col("s.docs") < MIN_GROUP, F.col(f"l.{r}")).otherwise(F.col(f"s.{r}")).alias(r) for r in SPREADS),
-        ).alias("limits")
+        ).alias("_limits")
     )
     m, ratios = F.col("measures"), _ratios()
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
     within = F.lit(True)
     for rule, ratio in ratios.items():
-        within = within & (ratio <= F.col("limits")[rule])
-    same_group = measured[lang].eqNullSafe(F.col("limits.lang")) & measured[source].eqNullSafe(F.col("limits.source"))
+        within = within & (ratio <= F.col("_limits")[rule])
+    same_group = measured[lang].eqNullSafe(F.col("_limits.lang")) & measured[source].eqNullSafe(F.col("_limits.source"))
     return (
         measured.join(chosen, same_group, "left")
         .withColumns({"base_failed": failed, "kept": ~failed & F.coalesce(within, F.lit(True))})
-        .drop("limits")
+        .drop("_limits")
     )
 
 
