@@ -57,7 +57,7 @@ def read_page(page: str, wanted: int | None = None) -> tuple[Counter, str]:
     scores: Counter = Counter()
     blocks, buffer = [], []
     linked = 0
-    stack = [("", 0, 0, False, False, False)]  # tag, path, container's path, in article, left out, wanted
+    stack = [("", 0, 0, False, False, wanted == 0)]  # tag, path, container's path, in article, left out, wanted
 
     def close_block() -> None:
         nonlocal linked
