@@ -75,7 +75,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--tables", help="tables holding revenue_lines (report stream only)")
-    stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running, one micro-batch per interval (e.g. '1 minute')")
     sub.add_parser("list", help="list the table-based jobs")
     return parser.parse_args(argv)

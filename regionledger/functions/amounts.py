@@ -74,22 +74,16 @@ def base_units_from_double_text(text: Column | str) -> Column:
 def base_units_from_exact_text(text: Column | str) -> Column:
     """Whole yuan from revenue text in 10^8 units, computed exactly.
 
-    The text is read as a decimal (up to 18 fractional digits), and its point
-    is moved eight places right by text manipulation before truncation, so
-    ``8577.13`` gives 857,713,000,000 exactly and no rounding step can carry
-    into the kept digits.  NULL when the text is not a number or the result
-    does not fit BIGINT.
+    The point is moved eight places right in the text itself and the digits
+    after it are dropped, so no digit is ever rounded, however many there are:
+    ``8577.13`` gives 857,713,000,000.  NULL when the text is not a plain
+    decimal number (an optional sign, digits and at most one point, white space
+    around them) or the result does not fit BIGINT.
     """
-    dec = as_col(text).try_cast("decimal(38,18)")
-    plain = dec.cast("string")
-    sign = F.when(plain.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    unsigned = F.regexp_replace(plain, r"^-", "")
-    whole = F.substring_index(unsigned, ".", 1)
-    has_point = F.instr(unsigned, ".") > 0
-    fraction = F.when(has_point, F.substring_index(unsigned, ".", -1)).otherwise(F.lit(""))
-    first_eight = F.rpad(F.substring(fraction, 1, 8), 8, "0")
-    digits = F.concat(sign, whole, first_eight)
-    return F.when(dec.isNotNull(), digits.try_cast("long"))
+    plain = F.regexp_replace(as_col(text), r"^\s+|\s+$", "")
+    part = lambda group: F.regexp_extract(plain, r"^([+-]?)([0-9]*)\.?([0-9]*)$", group)
+    digits = F.concat(part(1), part(2), F.rpad(F.substring(part(3), 1, 8), 8, "0"))
+    return F.when(plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), digits.try_cast("long"))
 
 
 def to_report_units(yuan: Column | str) -> Column:

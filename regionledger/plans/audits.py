@@ -24,8 +24,7 @@ from regionledger.operators import (
     well_formed,
     with_fields,
 )
-from regionledger.plans.totals import all_totals, read_written_totals
-from regionledger.plans.workspace import run_folder
+from regionledger.plans.totals import source_totals
 from regionledger.sources.revenue import revenue_lookup
 from regionledger.sources.tables import REVENUE_TABLE, read_all_lines, read_lines, read_table
 
@@ -102,7 +101,5 @@ def key_variants_of(long_totals: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals keys that miss the revenue lookup, with the amount each carries and whether trimming recovers it."""
-    root = run_folder(spark, "key_variants")
-    all_totals(spark, tables_dir, root)
     lookup = revenue_lookup(read_table(spark, tables_dir, REVENUE_TABLE))
-    return key_variants_of(read_written_totals(spark, root), lookup)
+    return key_variants_of(source_totals(spark, tables_dir), lookup)

@@ -27,9 +27,9 @@ from regionledger.operators import (
     with_fields,
 )
 from regionledger.functions.region import extract_region
-from regionledger.plans.workspace import run_folder
+from regionledger.plans.workspace import job_folder
 from regionledger.sources.tables import read_all_lines, read_lines
-from regionledger.sources.text import read_records, write_records
+from regionledger.sources.text import read_own_text, read_records, write_records
 
 CLEANED_COLUMNS = ["province", "amount"]
 
@@ -70,7 +70,9 @@ def run_clean_outcomes(spark: SparkSession, lines: DataFrame, layout: LineLayout
 
 def read_outcome(spark: SparkSession, out: str, *outcomes: str) -> DataFrame:
     """``value`` lines of the given outcomes of :func:`run_clean_outcomes`."""
-    lines = spark.read.schema("value string, outcome string").option("lineSep", "\n").text(out)
+    lines = read_own_text(spark, out)
+    if "outcome" not in lines.columns:  # no line had any outcome, so there is no folder for one
+        return lines.select("value").limit(0)
     return lines.where(F.col("outcome").isin(*outcomes)).select("value")
 
 
@@ -80,24 +82,24 @@ def read_cleaned_outcomes(spark: SparkSession, out: str, *outcomes: str) -> Data
     return read_outcome(spark, out, *outcomes).select(F.get(parts, 0).alias("province"), F.get(parts, 1).alias("amount"))
 
 
-def _clean_job(spark: SparkSession, tables_dir: str, layout: LineLayout, job: str) -> DataFrame:
+def _clean_job(spark: SparkSession, tables_dir: str, layout: LineLayout, job: str, out: str | None) -> DataFrame:
     lines = read_lines(spark, tables_dir, layout.source)
-    return run_clean(spark, lines, layout, run_folder(spark, job))
+    return run_clean(spark, lines, layout, out or job_folder(spark, job, tables_dir))
 
 
-def bank_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bank_clean(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Cleaned loan dataset: 23-field lines with a contract number and province."""
-    return _clean_job(spark, tables_dir, BANK, "bank_clean")
+    return _clean_job(spark, tables_dir, BANK, "bank_clean", out)
 
 
-def estate_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def estate_clean(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Cleaned real-estate dataset: 9-field lines with province and investment."""
-    return _clean_job(spark, tables_dir, ESTATE, "estate_clean")
+    return _clean_job(spark, tables_dir, ESTATE, "estate_clean", out)
 
 
-def network_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def network_clean(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Cleaned shop dataset: 10-field lines, address cut to its province-level key."""
-    return _clean_job(spark, tables_dir, NETWORK, "network_clean")
+    return _clean_job(spark, tables_dir, NETWORK, "network_clean", out)
 
 
 # Loan cleaning that requires the amount (field 4) instead of the contract

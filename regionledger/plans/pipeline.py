@@ -29,12 +29,19 @@ from regionledger.plans.workspace import run_folder, run_per_source
 from regionledger.sources.landing import file_manifest, run_ingest
 from regionledger.sources.revenue import REVENUE_FILE_2017, revenue_lookup
 from regionledger.sources.tables import LISTING_TABLE, read_table
-from regionledger.sources.text import refuse_overlap
+from regionledger.sources.text import plain_name, refuse_overlap
 
 
-def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, value``: every line of every file in a raw dataset folder."""
-    return spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
+def read_landed_lines(spark: SparkSession, folder: str, landed: DataFrame) -> DataFrame:
+    """``file_name, value``: every line of the files in a raw dataset folder that ``landed`` names.
+
+    Files of earlier runs, withdrawn since, may still lie there and are not read. Without landed files there are no
+    lines, and the folder need not exist.
+    """
+    if landed.isEmpty():
+        return spark.range(0).select(F.lit("").alias("file_name"), F.lit("").alias("value"))
+    lines = spark.read.text(folder).select(plain_name(F.col("_metadata.file_name")).alias("file_name"), "value")
+    return lines.join(landed.select("file_name"), "file_name", "left_semi")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +53,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     feed is dropped.
     """
     whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
+        plain_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("content")
     )
     ends_with_newline = whole.content.endswith("\n")
     body = F.when(ends_with_newline, F.expr("substring(content, 1, length(content) - 1)")).otherwise(F.col("content"))
@@ -68,10 +75,12 @@ def run_regional_report(
     """
     refuse_overlap([out_root], [landing_dir])
     raw = f"{out_root}/raw"
-    run_ingest(spark, landing_dir, raw, f"{out_root}/manifest")
+    manifest = run_ingest(spark, landing_dir, raw, f"{out_root}/manifest")
 
     def clean_and_total(layout: LineLayout) -> DataFrame:
-        return run_clean_and_totals(spark, read_landed_lines(spark, f"{raw}/{layout.source}"), layout, out_root)
+        landed = manifest.where(F.col("dataset") == layout.source)
+        lines = read_landed_lines(spark, f"{raw}/{layout.source}", landed)
+        return run_clean_and_totals(spark, lines, layout, out_root)
 
     run_per_source(clean_and_total)
     revenue_lines = read_numbered_lines(spark, f"{raw}/revenue/{revenue_file}")

@@ -16,14 +16,15 @@ from regionledger.functions import is_valid_amount, join_record
 from regionledger.operators import (
     LAYOUTS,
     LineLayout,
+    clean_lines,
     number_rows,
     pivot_sources,
     require,
     sum_by_key,
     union_sources,
 )
-from regionledger.plans.clean import CLEANED_COLUMNS, SUMMED, read_cleaned_outcomes, run_clean_outcomes
-from regionledger.plans.workspace import run_folder, run_per_source
+from regionledger.plans.clean import SUMMED, read_cleaned_outcomes, run_clean_outcomes
+from regionledger.plans.workspace import job_folder, run_per_source
 from regionledger.sources.tables import read_lines
 from regionledger.sources.text import read_tagged, read_totals, write_records
 
@@ -61,16 +62,6 @@ def invalid_amounts(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(~is_valid_amount("amount"))
 
 
-def run_totals(spark: SparkSession, cleaned: DataFrame, out: str, quarantine: str) -> DataFrame:
-    """Write invalid-amount rows to ``quarantine`` and sorted totals to ``out``.
-
-    Both folders are replaced.  Returns the totals as written.
-    """
-    write_records(invalid_amounts(cleaned), quarantine, CLEANED_COLUMNS)
-    write_records(totals_of(cleaned), out, TOTAL_COLUMNS, order_by=["province"])
-    return read_totals(spark, out)
-
-
 def run_clean_and_totals(spark: SparkSession, lines: DataFrame, layout: LineLayout, root: str) -> DataFrame:
     """Clean one source into ``root/lines/<source>``, then total it into ``root/totals/<source>``.
 
@@ -95,24 +86,31 @@ def all_totals(spark: SparkSession, tables_dir: str, root: str) -> dict[str, Dat
     )
 
 
-def _totals_job(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFrame:
-    root = run_folder(spark, f"{layout.source}_totals")
+def computed_totals(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The totals of every source straight from the raw lines, as one lazy plan that writes nothing."""
+    return {
+        layout.source: totals_of(clean_lines(read_lines(spark, tables_dir, layout.source), layout)) for layout in LAYOUTS
+    }
+
+
+def _totals_job(spark: SparkSession, tables_dir: str, layout: LineLayout, out: str | None) -> DataFrame:
+    root = out or job_folder(spark, f"{layout.source}_totals", tables_dir)
     return run_clean_and_totals(spark, read_lines(spark, tables_dir, layout.source), layout, root)
 
 
-def bank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bank_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Total loan amount per province."""
-    return _totals_job(spark, tables_dir, LAYOUTS[0])
+    return _totals_job(spark, tables_dir, LAYOUTS[0], out)
 
 
-def estate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def estate_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Total real-estate investment per province."""
-    return _totals_job(spark, tables_dir, LAYOUTS[1])
+    return _totals_job(spark, tables_dir, LAYOUTS[1], out)
 
 
-def network_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def network_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Total online shopping spend per province."""
-    return _totals_job(spark, tables_dir, LAYOUTS[2])
+    return _totals_job(spark, tables_dir, LAYOUTS[2], out)
 
 
 def tagged_totals_from(spark: SparkSession, root: str) -> DataFrame:
@@ -133,16 +131,12 @@ def read_written_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def source_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three per-province totals in one long table labelled by source."""
-    root = run_folder(spark, "source_totals")
-    all_totals(spark, tables_dir, root)
-    return read_written_totals(spark, root)
+    return union_sources(computed_totals(spark, tables_dir))
 
 
 def province_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per province with bank, estate and network totals side by side."""
-    root = run_folder(spark, "province_measures")
-    all_totals(spark, tables_dir, root)
-    return pivot_sources(read_written_totals(spark, root), "province", SOURCES)
+    return pivot_sources(source_totals(spark, tables_dir), "province", SOURCES)
 
 
 def totals_lines(totals: DataFrame) -> DataFrame:
@@ -153,6 +147,4 @@ def totals_lines(totals: DataFrame) -> DataFrame:
 
 def totals_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text lines each totals job writes, numbered per source."""
-    root = run_folder(spark, "totals_text")
-    frames = all_totals(spark, tables_dir, root)
-    return totals_lines(union_sources(frames))
+    return totals_lines(source_totals(spark, tables_dir))

@@ -1,8 +1,8 @@
 """Where jobs put their outputs when the caller does not name a folder.
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``
-(every executor and the driver can reach it).  Each run gets a new folder, so
-runs never overwrite each other.
+(every executor and the driver can reach it).  A job's result has one folder per
+input, replaced by the next run; intermediate tables get a new folder each time.
 """
 
 from __future__ import annotations
@@ -33,6 +33,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/regionledger/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, input_dir: str) -> str:
+    """The output folder of ``job`` for one input; running the job again replaces what is there."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, input_dir.rstrip("/")).hex
+    return f"{shared_dir(spark)}/regionledger/{job}/{name}"
+
+
 def run_per_source(job: Callable[[LineLayout], T]) -> dict[str, T]:
     """Run ``job`` for every fact source, submitting the three Spark jobs side by side.
 

@@ -12,7 +12,7 @@ import os
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionledger.functions import join_record
@@ -27,9 +27,9 @@ def write_records(df: DataFrame, path: str, columns: Sequence[str], order_by: Se
     lines.select(join_record(*columns).alias("value")).write.mode("overwrite").text(path)
 
 
-def write_lines(df: DataFrame, path: str) -> None:
-    """Write a single string column ``value`` as lines, replacing ``path``."""
-    df.select("value").write.mode("overwrite").text(path)
+def plain_name(encoded: Column) -> Column:
+    """A file's name as it is in its folder; Spark's metadata gives it the way URLs write it."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def read_own_text(spark: SparkSession, path: str) -> DataFrame:

@@ -21,22 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from regionledger.sources.landing import filesystem_of, dataset_of
+from regionledger.sources.landing import dataset_of, filesystem_of
+from regionledger.sources.text import plain_name
 
 FACT_SOURCES = ("bank", "estate", "network")
 
 # Files are never ignored for being old: a late delivery still counts.
 MAX_FILE_AGE = "36500d"
+# A batch takes the files that are waiting, up to so many, so a stream keeps up with its deliveries.
+FILES_PER_BATCH = 1000
 
 
-def fact_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def fact_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming ``source, file_name, value`` over the fact files of a landing directory."""
     lines = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", MAX_FILE_AGE)
         .load(landing_dir)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
+        .select(plain_name(F.col("_metadata.file_name")).alias("file_name"), "value")
     )
     source = dataset_of("file_name")
     return lines.select(source.alias("source"), "file_name", "value").where(source.isin(*FACT_SOURCES))

@@ -33,6 +33,7 @@ from regionledger.operators import LAYOUTS, broadcast_if_small, clean_lines, rej
 from regionledger.plans.report import REPORT_COLUMNS, complete_report
 from regionledger.sources.landing import MANIFEST_SCHEMA, described_files, land_files
 from regionledger.streaming.common import (
+    FILES_PER_BATCH,
     MAX_FILE_AGE,
     batch_folder,
     fact_line_stream,
@@ -77,7 +78,7 @@ def _kept_and_rejected(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_ingest_stream(
-    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1, every: str | None = "1 minute"
+    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = "1 minute"
 ) -> StreamingQuery:
     """Land each new data file of ``landing_dir`` under ``out_root/raw`` and append it to the manifest."""
     raw, manifest = f"{out_root}/raw", f"{out_root}/manifest"
@@ -96,7 +97,7 @@ def start_ingest_stream(
     return _start(listed, sink, f"{out_root}/_checkpoint", "ingest_stream", every)
 
 
-def run_ingest_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+def run_ingest_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Land the data files not landed yet, then return the manifest so far."""
     run_until_drained(start_ingest_stream(spark, landing_dir, out_root, files_per_batch, every=None))
     return read_batches(spark, f"{out_root}/manifest", MANIFEST_SCHEMA)
@@ -106,7 +107,7 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, out_root: str, file
 
 
 def start_clean_stream(
-    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1, every: str | None = "1 minute"
+    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = "1 minute"
 ) -> StreamingQuery:
     """Append kept rows of new files to ``out_root/cleaned`` and dropped lines to ``out_root/rejects``."""
     cleaned, rejects = f"{out_root}/cleaned", f"{out_root}/rejects"
@@ -122,7 +123,7 @@ def start_clean_stream(
     return _start(stream, sink, f"{out_root}/_checkpoint", "clean_stream", every)
 
 
-def run_clean_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+def run_clean_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Clean the files not processed yet, then return all cleaned rows so far."""
     run_until_drained(start_clean_stream(spark, landing_dir, out_root, files_per_batch, every=None))
     return read_batches(spark, f"{out_root}/cleaned", CLEANED_SCHEMA)
@@ -163,7 +164,7 @@ def _update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, out_roo
 
 
 def start_totals_stream(
-    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1, every: str | None = "1 minute"
+    spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = "1 minute"
 ) -> StreamingQuery:
     """Keep running per-(source, province) totals under ``out_root/totals`` as files land."""
 
@@ -176,7 +177,7 @@ def start_totals_stream(
     return _start(stream, sink, f"{out_root}/_checkpoint", "totals_stream", every)
 
 
-def run_totals_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+def run_totals_stream(spark: SparkSession, landing_dir: str, out_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Add the files not processed yet to the running totals, then return the totals."""
     run_until_drained(start_totals_stream(spark, landing_dir, out_root, files_per_batch, every=None))
     return read_running_totals(spark, out_root)
@@ -195,7 +196,7 @@ def start_report_stream(
     landing_dir: str,
     lookup: DataFrame,
     out_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = "1 minute",
 ) -> StreamingQuery:
     """Keep the report table under ``out_root/report`` current as files land.

@@ -85,10 +85,10 @@ def test_replayed_batch_neither_drops_nor_repeats_rows(spark, scratch):
     source = os.path.join(scratch, "delivery")
     write_landing(source)
     out = os.path.join(scratch, "out")
-    first = sorted(tuple(r) for r in run_clean_stream(spark, source, out).collect())
+    first = sorted(tuple(r) for r in run_clean_stream(spark, source, out, files_per_batch=1).collect())
     replayed = forget_last_commit(os.path.join(out, "_checkpoint"))
     assert replayed >= 1
-    again = sorted(tuple(r) for r in run_clean_stream(spark, source, out).collect())
+    again = sorted(tuple(r) for r in run_clean_stream(spark, source, out, files_per_batch=1).collect())
     assert again == first
 
 
@@ -96,9 +96,9 @@ def test_replayed_totals_batch_rebuilds_the_same_snapshot(spark, scratch):
     source = os.path.join(scratch, "delivery")
     write_landing(source)
     out = os.path.join(scratch, "out")
-    run_totals_stream(spark, source, out).collect()
+    run_totals_stream(spark, source, out, files_per_batch=1).collect()
     forget_last_commit(os.path.join(out, "_checkpoint"))
-    totals = run_totals_stream(spark, source, out).collect()
+    totals = run_totals_stream(spark, source, out, files_per_batch=1).collect()
     assert {(r.source, r.province): r.total for r in totals} == EXPECTED_TOTALS
 
 
