@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -27,6 +28,10 @@ from regionledger.sources.tables import read_table
 COORDINATES, AGREEING = 64, 36
 #: The rarest postings of a document; two documents that agree in AGREEING coordinates share one of them.
 PREFIX = COORDINATES - AGREEING + 1
+#: Rounds in which a document is compared with one member of a group, before the pairs that are left are all compared.
+STARS = 2
+#: Documents of a list that are compared with each other at once.
+BLOCK = 1000
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -46,9 +51,12 @@ def signature(numbers: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, key: str, text: str, size: int, with_shingles: bool = False) -> DataFrame:
-    """Per row: id, n (shingles), content (equal for equal sets, null for empty ones), signature and, if asked for, shingles."""
+    """Per row: id, n (shingles), content (equal for equal sets, null for empty ones) and signature.
+
+    If asked for, the shingles follow, and short forms of them and of the signature for a first comparison.
+    """
     share_package(docs.sparkSession)
-    fields = "id bigint, n bigint, content binary, signature array<bigint>" + ", shingles array<bigint>" * with_shingles
+    fields = "id bigint, n bigint, content binary, signature array<bigint>" + ", shingles array<bigint>, brief binary, coordinates binary" * with_shingles
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,6 +69,8 @@ def sketch(docs: DataFrame, key: str, text: str, size: int, with_shingles: bool
                 columns["signature"] = pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))
                 if with_shingles:
                     columns["shingles"] = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
+                    columns["brief"] = pa.array([s.astype(np.uint32).tobytes() for s in sets], pa.binary())
+                    columns["coordinates"] = pa.array([signature(s).astype(np.uint32).tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col(key).cast("bigint"), text).mapInArrow(sketched, fields)
@@ -79,31 +89,78 @@ def postings(sketches: DataFrame) -> DataFrame:
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose signatures agree enough and whose sets have the similarity asked for."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.struct("n", "signature", "shingles").alias(f"of_{name}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    side = lambda name, *fields: sets.select(F.col("id").alias(name), F.struct(*fields).alias(f"of_{name}"))
+    signed = pairs.join(side("a", "n", "signature"), "a").join(side("b", "n", "signature"), "b")
     agree = F.zip_with("of_a.signature", "of_b.signature", lambda x, y: (x == y).cast("int"))
-    common = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
     lengths = 100 * F.least("of_a.n", "of_b.n") >= percent * F.greatest("of_a.n", "of_b.n")
-    enough = F.aggregate(agree, F.lit(0), lambda s, x: s + x) >= AGREEING
-    similar = (100 + percent) * common >= percent * (F.col("of_a.n") + F.col("of_b.n"))
-    return joined.where(F.when(lengths & enough, similar).otherwise(False)).select("a", "b")
+    met = signed.where(lengths & (F.aggregate(agree, F.lit(0), lambda s, x: s + x) >= AGREEING)).select("a", "b")
+    joined = met.join(side("a", "n", "shingles"), "a").join(side("b", "n", "shingles"), "b")
+    common = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
+    return joined.where((100 + percent) * common >= percent * (F.col("of_a.n") + F.col("of_b.n"))).select("a", "b")
 
 
-def across(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a list but, so far, no component.
+def mixed(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """The lists whose members aren't all in one component yet: posting, id, component and ``top``, the largest one."""
+    named = lists.select("posting", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = named.groupBy("posting", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("posting").agg(
+        F.max(F.struct("n", (-F.col("component")).alias("first"))).alias("top"), F.count("*").alias("parts")
+    )
+    return named.join(largest.where("parts > 1").select("posting", (-F.col("top.first")).alias("top")), "posting")
+
 
-    In each list the members outside its largest component are paired with all others, so the large group of copies
-    that fills a list is never paired with itself.
+def stars(lists: DataFrame, turn: int) -> DataFrame:
+    """One pair (a, b) for each member outside its list's largest component, with a member of that component.
+
+    The first turn compares with the smallest id, often the original of the others; later ones take any.
     """
-    named = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = named.groupBy("posting", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("posting").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-    mixed = named.join(largest.where("parts > 1").select("posting", F.col("top.component").alias("top")), "posting")
-    mixed = stored(mixed, "mixed-lists")
-    a = mixed.where("component <> top").select("posting", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    b = mixed.select("posting", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    pairs = a.join(b, "posting").where("of_a <> of_b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    chosen = F.min(F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("order"), "id"))
+    centres = lists.where("component = top").groupBy("posting").agg(chosen.alias("centre"))
+    outside = lists.where("component <> top").join(centres, "posting").groupBy("id").agg(F.min("centre").alias("centre"))
+    return outside.select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
+
+
+def across(lists: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs (a, b) among all those that share a list but no component.
+
+    Lists are compared in blocks inside the tasks, small lists some at a time, so pairs that differ are never rows. A
+    pair that shares several lists is looked at in one of them.
+    """
+    sizes = lists.groupBy("posting").agg(F.count("*").alias("members"))
+    gathered = max((lists.count()) // BLOCK, 1)
+    dealt = lists.join(sizes, "posting").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+    place = F.when(F.col("blocks") > 1, F.col("posting")).otherwise(F.pmod(F.xxhash64("posting"), F.lit(gathered)))
+    dealt = dealt.withColumns({"place": place, "block": F.pmod(F.xxhash64("id"), "blocks")})
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    one, two = F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    rows = paired.select("id", "posting", "component", "block", "place", one, two)
+    rows = rows.join(prefixes, "id").join(sets.select("id", "brief", "coordinates"), "id")
+
+    def alike(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        _, first, second = key
+        posting, component, block, prefix = (members[c].to_numpy() for c in ("posting", "component", "block", "prefix"))
+        coordinates = np.frombuffer(b"".join(members["coordinates"]), "<u4").reshape(-1, COORDINATES)
+        own = (prefix[:, None] >> np.arange(COORDINATES) & 1).astype(bool)
+        sets_of = [frozenset(np.frombuffer(brief, "<u4").tolist()) for brief in members["brief"]]
+        open_pairs = (posting[:, None] == posting) & (component[:, None] != component)
+        if first != second:
+            open_pairs &= block[:, None] != block
+        left, right = np.nonzero(np.triu(open_pairs))
+        found = []
+        for start in range(0, len(left), 50_000):
+            a, b = left[start : start + 50_000], right[start : start + 50_000]
+            agree = coordinates[a] == coordinates[b]
+            here = (agree & own[a] & own[b]).argmax(axis=1) == posting[a] >> 32
+            likely = here & (agree.sum(axis=1) >= AGREEING)
+            for i, j in zip(a[likely].tolist(), b[likely].tolist(), strict=True):
+                common = len(sets_of[i] & sets_of[j])
+                if (100 + percent) * common >= percent * (len(sets_of[i]) + len(sets_of[j])):
+                    found.append((i, j))
+        ids = members["id"].to_numpy()
+        pairs = ids[np.array(found, np.int64).reshape(-1, 2)]
+        return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+    return rows.groupBy("place", "one", "two").applyInPandas(alike, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -117,13 +174,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     # one member stands for all documents with the same set
     first = stored(equal.agg(F.min(F.struct("id", "signature")).alias("first")).select("content", "first.*"), "sets")
     lists = stored(postings(first), "postings")
+    prefixes = lists.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftright(posting, 32) AS int))")).alias("prefix"))
     members = lists.select("id").distinct()
     whole = docs.join(members, F.col(key) == members.id, "left_semi")
     sets = stored(sketch(whole, key, text, size, with_shingles=True), "shingles")
 
-    starred = lists.join(lists.groupBy("posting").agg(F.min("id").alias("a")), "posting")
-    links = stored(confirm(starred.where("a <> id").select("a", F.col("id").alias("b")).distinct(), sets, percent), "stars")
-    rest = confirm(across(lists, components(links)), sets, percent)
+    links = stored(lists.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), "links")
+    labels = components(links)
+    for turn in range(STARS):
+        lists = stored(mixed(lists, labels), "mixed-lists")
+        links = links.union(stored(confirm(stars(lists, turn), sets, percent), "links"))
+        labels = components(links)
+    lists = stored(mixed(lists, labels), "mixed-lists")
+    rest = stored(confirm(across(lists, prefixes, sets, percent), sets, percent), "links")
     labels = components(links.union(rest))
 
     named = first.select("content", "id").join(labels, "id", "left")
