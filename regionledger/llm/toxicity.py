@@ -10,8 +10,10 @@ picks the words that matter, and a text is as toxic as its most toxic window.
 from __future__ import annotations
 
 import string
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +27,23 @@ from regionledger.sources.tables import read_table
 
 #: Words per window, and words from one window's start to the next.
 WINDOW, STEP = 32, 16
-#: Training takes at most so many documents of each label, chosen by a hash of their text.
-SAMPLE = 3000
+#: Training takes at most so many documents of each label, chosen by a hash of their text. Up to 1000, Spark drops the
+#: others before it moves them.
+SAMPLE = 1000
 #: Evidence weaker than this (in standard deviations, roughly) is noise and counts as none.
 LEAST_EVIDENCE = 2.5
 UNITS, ROUNDS, STEPS_A_ROUND, BATCH, RATE = 4, 6, 60, 128, 0.03
 
 
-def forms(part: str) -> tuple[str, str, str, str]:
-    """A word and its beginnings and end, as the keys under which evidence is kept."""
+#: Numbers that words and their parts are hashed to.
+FORMS = 1 << 22
+
+
+def forms(part: str) -> tuple[int, ...]:
+    """A word and its beginnings and end, as the numbers under which evidence is kept."""
     word = part.strip(string.punctuation)
-    return word, f"{word[:4]}-", f"{word[:5]}--", f"-{word[-5:]}"
+    parts = word, f"{word[:4]}-", f"{word[:5]}--", f"-{word[-5:]}"
+    return tuple(crc32(form.encode("utf-8", "replace")) % FORMS for form in parts)
 
 
 INPUTS = len(forms(""))
@@ -43,12 +51,16 @@ INPUTS = len(forms(""))
 
 def evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """Signed root of the likelihood ratio that toxic documents hold a form more often than by chance."""
+    found = np.flatnonzero(toxic + clean)
+    strengths = np.zeros(len(toxic), np.float32)
+    toxic, clean = toxic[found], clean[found]
     seen = toxic + clean
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = np.where(toxic > 0, toxic * np.log(toxic / (seen * share)), 0)
         ratio += np.where(clean > 0, clean * np.log(clean / (seen * (1 - share))), 0)
     strength = np.where(toxic > seen * share, np.sqrt(np.maximum(2 * ratio, 0)), 0)
-    return np.where(strength >= LEAST_EVIDENCE, np.minimum(strength, 12), 0).astype(np.float32) / 4
+    strengths[found] = np.where(strength >= LEAST_EVIDENCE, np.minimum(strength, 12), 0) / 4
+    return strengths
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +109,9 @@ class Network:
         return states, steps
 
     def logits(self, x: np.ndarray) -> np.ndarray:
-        return self._forward(x)[0]
+        """Score of each window before the sigmoid, some windows at a time to bound the memory for their states."""
+        parts = [self._forward(x[:, start : start + 4096])[0] for start in range(0, x.shape[1], 4096)]
+        return np.concatenate(parts) if parts else np.empty(0, np.float32)
 
     def _forward(self, x: np.ndarray) -> tuple:
         (ahead, steps_f), (back, steps_b) = self.read(x, "f"), self.read(x, "b")
@@ -142,7 +156,7 @@ class Model:
     """What a worker needs to score texts."""
 
     network: Network
-    known: dict[str, float]
+    known: dict[int, float]
     rows: dict[str, int] = field(default_factory=dict)
     table: list[list[float]] = field(default_factory=list)
 
@@ -179,18 +193,21 @@ def train(texts: list[str], labels: list[int]) -> Model:
     toxic = np.array(labels, bool)
     share = float(np.clip(toxic.mean(), 0.01, 0.99)) if len(toxic) else 0.5
     number: dict[str, int] = {}
-    parts: dict[str, tuple[int, ...]] = {}
-    documents = []
+    forms_of, words_of = array("i"), []
     for text in texts:
         words = text.lower().split()
-        for word in set(words).difference(parts):
-            parts[word] = tuple(number.setdefault(form, len(number)) for form in forms(word))
-        documents.append(np.array([parts[word] for word in words], np.int32).reshape(-1, INPUTS))
-    counts = np.zeros((2, len(number)))
+        for word in set(words).difference(number):
+            number[word] = len(number)
+            forms_of.extend(forms(word))
+        words_of.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+    del number
+    table = np.array(forms_of, np.int32).reshape(-1, INPUTS)
+    documents = [table[words] for words in words_of]
+    counts = np.zeros((2, FORMS))
     for document, label in zip(documents, toxic, strict=True):
         counts[int(label), np.unique(document)] += 1
     strength = evidence(counts[1], counts[0], share)
-    model = Model(Network.new(), {form: float(strength[i]) for form, i in number.items() if strength[i]})
+    model = Model(Network.new(), {int(i): float(strength[i]) for i in np.flatnonzero(strength)})
     if not len(toxic) or toxic.all() or not toxic.any():
         model.network.weights["out"][:] = 0
         model.network.weights["bias"][:] = 4.0 if len(toxic) and toxic.all() else -4.0
