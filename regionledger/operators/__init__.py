@@ -15,12 +15,9 @@ from regionledger.operators.cleaning import (
 )
 from regionledger.operators.numbering import number_rows
 from regionledger.operators.relational import (
-    BROADCAST_ROW_LIMIT,
-    broadcast_if_small,
     complete,
     last_per_key,
     pivot_sources,
-    presence_flags,
     require,
     sum_by_key,
     union_sources,
@@ -28,18 +25,15 @@ from regionledger.operators.relational import (
 
 __all__ = [
     "BANK",
-    "BROADCAST_ROW_LIMIT",
     "ESTATE",
     "LAYOUTS",
     "NETWORK",
     "LineLayout",
-    "broadcast_if_small",
     "clean_lines",
     "complete",
     "last_per_key",
     "number_rows",
     "pivot_sources",
-    "presence_flags",
     "province_of",
     "reject_reason",
     "rejected_lines",

@@ -20,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionledger.operators.relational import broadcast_if_small
-
 
 def number_rows(
     df: DataFrame, order_by: Sequence[str], within: Sequence[str] = (), name: str = "line_no"
@@ -43,8 +41,8 @@ def number_rows(
         "_part", *within, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
     # Without groups the run table has at most one row per partition, a bound
-    # known in advance; with groups its size is checked before broadcasting.
-    small_runs = F.broadcast(runs) if not within else broadcast_if_small(runs)
+    # known in advance; with groups Spark chooses the join by its measured size.
+    small_runs = runs if within else F.broadcast(runs)
     numbered = tagged.join(small_runs, ["_part", *within])
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
     return numbered.withColumn(name, line_no).drop("_part", "_pos", "_first", "_before")

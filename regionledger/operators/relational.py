@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from regionledger.functions import exact_sum, fits_long
 
-# Largest lookup (in rows) that is ever broadcast.  A lookup of one row per
-# province is tiny; anything larger is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def sum_by_key(
     df: DataFrame, key: str | Sequence[str], amount: str, total: str = "total", rows: str | None = None
@@ -60,30 +56,12 @@ def pivot_sources(
     return long_df.groupBy(key).agg(*cols)
 
 
-def presence_flags(
-    long_df: DataFrame, key: str, labels: Sequence[str], label: str = "source", prefix: str = "has_"
-) -> DataFrame:
-    """One row per key with a BOOLEAN ``has_<label>`` column per label."""
-    cols = [F.max(F.col(label) == F.lit(name)).alias(prefix + name) for name in labels]
-    return long_df.groupBy(key).agg(*cols)
-
-
 def last_per_key(df: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per key (the latest line wins)."""
     latest = F.max_by(F.struct(*values), F.col(order)).alias("_latest")
     return df.groupBy(key).agg(latest).select(key, *[F.col("_latest." + v).alias(v) for v in values])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def require(df: DataFrame, condition: Column, message: Column) -> DataFrame:
     """Keep every row, failing the job on the first row where ``condition`` is false.
 

@@ -15,7 +15,6 @@ from regionledger.functions import field_at, is_valid_amount
 from regionledger.functions.text import CONTROL_AND_SPACE
 from regionledger.operators import (
     BANK,
-    broadcast_if_small,
     LAYOUTS,
     clean_lines,
     province_of,
@@ -88,7 +87,7 @@ def key_variants_of(long_totals: DataFrame, lookup: DataFrame) -> DataFrame:
     ``recoverable`` tells whether that form is a revenue province, i.e.
     whether padding alone keeps the amount out of the report.
     """
-    provinces = broadcast_if_small(lookup.select("province").distinct())
+    provinces = lookup.select("province").distinct()
     unmatched = long_totals.join(provinces, "province", "left_anti")
     normalized = F.btrim(F.col("province"), F.lit(KEY_PADDING))
     keyed = unmatched.select("source", "province", "total", normalized.alias("normalized"))

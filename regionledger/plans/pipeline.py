@@ -93,11 +93,11 @@ def file_manifest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_manifest(read_table(spark, tables_dir, LISTING_TABLE))
 
 
-def ingest_into(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Land the files of ``landing_dir`` in a new raw zone; the landed-file manifest."""
+def ingest_into(spark: SparkSession, landing_dir: str, listing: DataFrame | None = None) -> DataFrame:
+    """Land the files of ``landing_dir`` in a new raw zone, none shorter than listed; the landed-file manifest."""
     root = run_folder(spark, "ingest_landing")
     refuse_overlap([root], [landing_dir])
-    return run_ingest(spark, landing_dir, f"{root}/raw", f"{root}/manifest")
+    return run_ingest(spark, landing_dir, f"{root}/raw", f"{root}/manifest", listing)
 
 
 def regional_report_from(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.functions import is_valid_amount, join_record
+from regionledger.functions import fits_long, is_valid_amount, join_record
 from regionledger.operators import (
     LAYOUTS,
     LineLayout,
@@ -62,6 +62,13 @@ def invalid_amounts(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(~is_valid_amount("amount"))
 
 
+def totals_as_long(totals: DataFrame) -> DataFrame:
+    """Exact totals per source and province narrowed to BIGINT; a total outside its range fails the job."""
+    message = F.concat(F.lit("total outside the 64-bit range for key: "), F.col("province"))
+    checked = require(totals, fits_long("total"), message)
+    return checked.select("source", "province", F.col("total").cast("long").alias("total"))
+
+
 def run_clean_and_totals(spark: SparkSession, lines: DataFrame, layout: LineLayout, root: str) -> DataFrame:
     """Clean one source into ``root/lines/<source>``, then total it into ``root/totals/<source>``.
 

@@ -8,22 +8,20 @@ prefix.
 
 Landing copies each data file byte for byte to ``<raw>/<dataset>/<name>``.
 The copy is distributed: Spark lists the files (without reading them), packs
-them into tasks by size, and every task streams its own files.  A copy whose
-byte count differs from the listed size fails the job.
+them into tasks by size, and every task streams its own files.  A copy appears
+under its final name only when it is complete; a short copy fails the job.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionledger.functions._cols import as_col
-from regionledger.operators import number_rows
+from regionledger.operators import number_rows, require
 
 # Name prefixes of delivered files, and the dataset each one feeds.
 DATASET_PREFIXES = {
@@ -86,65 +84,77 @@ def described_files(found: DataFrame) -> DataFrame:
     return files.where(is_data_file("file_name", "size_bytes")).withColumn("dataset", dataset_of("file_name"))
 
 
-def filesystem_of(path: str):
-    """A pyarrow filesystem and the path within it, for a local path or URI."""
-    import pyarrow.fs as pafs
+def _filesystem_opener():
+    """A function that travels with a Spark job, so executors need only pyarrow to run it."""
 
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), unquote(parsed.path if parsed.scheme else path)
-    return pafs.FileSystem.from_uri(path)
+    def open_fs(path: str):
+        import pyarrow.fs as pafs
 
+        scheme, colon, rest = path.partition(":")
+        if not colon or "/" in scheme:
+            return pafs.LocalFileSystem(), path
+        if scheme == "file":
+            return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+        host, _, inside = rest.removeprefix("//").partition("/")
+        fs, base = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
+        return fs, f"{base.rstrip('/')}/{inside}"
 
-def _copy_files(raw_dir: str):
-    """A ``mapInPandas`` function copying each listed file under ``raw_dir``.
+    return open_fs
 
-    The returned function uses only the standard library, pandas and pyarrow,
-    so executors need nothing else installed to run it.
-    """
+
+# The pyarrow filesystem of a path and the path within it. Paths are taken as Spark prints them, so '#', '%' and
+# spaces in names stand for themselves.
+filesystem_of = _filesystem_opener()
+
+
+def _copy_files(raw_dir: str):
+    """A ``mapInPandas`` function copying each listed file under ``raw_dir``."""
+    open_fs, chunk_bytes = filesystem_of, COPY_CHUNK_BYTES
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import os as os_
-        from urllib.parse import unquote as unquote_
-        from urllib.parse import urlparse as urlparse_
+        import uuid
 
         import pandas as pd_
-        import pyarrow.fs as pafs
-
-        def open_fs(path: str):
-            parsed = urlparse_(path)
-            if parsed.scheme in ("", "file"):
-                return pafs.LocalFileSystem(), unquote_(parsed.path if parsed.scheme else path)
-            return pafs.FileSystem.from_uri(path)
 
         out_fs, out_root = open_fs(raw_dir)
         for pdf in batches:
             rows = []
             for path, name, size, dataset in zip(pdf["path"], pdf["file_name"], pdf["size_bytes"], pdf["dataset"]):
                 in_fs, in_path = open_fs(path)
-                target = f"{out_root.rstrip('/')}/{dataset}/{name}"
-                out_fs.create_dir(os_.path.dirname(target), recursive=True)
+                folder = f"{out_root.rstrip('/')}/{dataset}"
+                out_fs.create_dir(folder, recursive=True)
+                # Hidden from readers, and never shared by two attempts of a task.
+                part = f"{folder}/.{uuid.uuid4().hex}.part"
                 copied, newlines, last = 0, 0, b""
-                with in_fs.open_input_stream(in_path) as src, out_fs.open_output_stream(target) as dst:
-                    while True:
-                        chunk = src.read(chunk_bytes)
-                        if not chunk:
-                            break
+                with in_fs.open_input_stream(in_path) as src, out_fs.open_output_stream(part) as dst:
+                    while chunk := src.read(chunk_bytes):
                         dst.write(chunk)
                         copied += len(chunk)
                         newlines += chunk.count(b"\n")
                         last = chunk[-1:]
-                landed = out_fs.get_file_info(target).size
+                landed = out_fs.get_file_info(part).size
                 if copied != int(size) or landed != int(size):
+                    out_fs.delete_file(part)
                     raise OSError(f"short copy of {name}: listed {size} bytes, read {copied}, landed {landed}")
+                out_fs.move(part, f"{folder}/{name}")
                 lines = newlines + (1 if copied and last != b"\n" else 0)
                 rows.append((dataset, name, lines, copied))
             yield pd_.DataFrame(rows, columns=["dataset", "file_name", "lines", "size_bytes"])
 
-    chunk_bytes = COPY_CHUNK_BYTES
     return copy
 
 
+def not_shorter_than_listed(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """``files``, failing the job on one smaller than the sender's ``listing`` (``entry_name, size_bytes``) says.
+
+    A file may have grown since it was listed, and one that is not listed passes.
+    """
+    listed = listing.groupBy(F.col("entry_name").alias("file_name")).agg(F.max("size_bytes").alias("_listed"))
+    message = F.concat(F.lit("file shorter than listed: "), F.col("file_name"))
+    sized = files.join(listed, "file_name", "left")
+    return require(sized, F.coalesce(F.col("size_bytes") >= F.col("_listed"), F.lit(True)), message).drop("_listed")
+
+
 def land_files(files: DataFrame, raw_dir: str) -> DataFrame:
     """Lazily copy ``files`` (from :func:`list_data_files`) to ``raw_dir/<dataset>/``.
 
@@ -157,10 +167,16 @@ def land_files(files: DataFrame, raw_dir: str) -> DataFrame:
     )
 
 
-def run_ingest(spark: SparkSession, landing_dir: str, raw_dir: str, manifest_dir: str) -> DataFrame:
+def run_ingest(
+    spark: SparkSession, landing_dir: str, raw_dir: str, manifest_dir: str, listing: DataFrame | None = None
+) -> DataFrame:
     """Land every data file of ``landing_dir`` under ``raw_dir`` and write the manifest.
 
+    With the sender's ``listing``, a file shorter than listed fails the job.
     The manifest (Parquet) replaces ``manifest_dir``; it is returned as written.
     """
-    land_files(list_data_files(spark, landing_dir), raw_dir).write.mode("overwrite").parquet(manifest_dir)
+    files = list_data_files(spark, landing_dir)
+    if listing is not None:
+        files = not_shorter_than_listed(files, listing)
+    land_files(files, raw_dir).write.mode("overwrite").parquet(manifest_dir)
     return spark.read.parquet(manifest_dir)

@@ -7,15 +7,18 @@ lives in the query's checkpoint, so a restarted query continues with the
 first file it has not committed.
 
 Sinks are ``foreachBatch`` functions that write one folder per batch id
-(``<table>/batch_id=<n>``) or one snapshot per batch id
-(``<table>/version=<n>``), replacing that folder.  A batch that is replayed
-after a failure rewrites its own folder with the same rows, so every file
-contributes exactly once.
+(``<table>/batch_id=<n>``) or one snapshot per batch id, replacing that
+folder.  Snapshots take turns in a few slots
+(``<table>/slot=<n mod KEPT_SNAPSHOTS>/version=<n>``), so old ones are
+replaced and finding the newest takes the same few steps for ever.  A batch
+that is replayed after a failure rewrites its own folder with the same rows,
+so every file contributes exactly once.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ FACT_SOURCES = ("bank", "estate", "network")
 MAX_FILE_AGE = "36500d"
 # A batch takes the files that are waiting, up to so many, so a stream keeps up with its deliveries.
 FILES_PER_BATCH = 1000
+# A reader of a snapshot has this many batches' time before the stream replaces it.
+KEPT_SNAPSHOTS = 10
 
 
 def fact_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -50,39 +55,33 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id}"
 
 
-def version_folder(table: str, version: int) -> str:
-    """The folder of one snapshot in a versioned table."""
-    return f"{table}/version={version}"
+def write_snapshot(df: DataFrame, table: str, version: int) -> None:
+    """Write ``df`` as snapshot ``version`` of ``table``, in place of the one ``KEPT_SNAPSHOTS`` before it."""
+    rows = df.withColumn("version", F.lit(version)).write.mode("overwrite").partitionBy("version")
+    rows.option("partitionOverwriteMode", "static").parquet(f"{table}/slot={version % KEPT_SNAPSHOTS}")
 
 
-def committed_versions(table: str) -> list[int]:
-    """Snapshot numbers of ``table`` whose write completed (``_SUCCESS`` present)."""
+def snapshot_folders(table: str) -> dict[int, str]:
+    """The folder of each completed snapshot (``_SUCCESS`` present) that has rows, by version."""
     import pyarrow.fs as pafs
 
     fs, root = filesystem_of(table)
-    if fs.get_file_info(root).type == pafs.FileType.NotFound:
-        return []
-    found = []
-    for info in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
-        m = re.fullmatch(r"version=(\d+)", info.base_name)
-        if m and info.type == pafs.FileType.Directory:
-            if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
-                found.append(int(m.group(1)))
-    return sorted(found)
-
-
-def latest_version(table: str, before: int | None = None) -> int | None:
-    """The newest completed snapshot (older than ``before`` when given)."""
-    versions = [v for v in committed_versions(table) if before is None or v < before]
-    return versions[-1] if versions else None
+    found = {}
+    for slot in range(KEPT_SNAPSHOTS):
+        entries = fs.get_file_info(pafs.FileSelector(f"{root}/slot={slot}", allow_not_found=True))
+        if any(entry.base_name == "_SUCCESS" for entry in entries):
+            for entry in entries:
+                if entry.base_name.startswith("version="):
+                    found[int(entry.base_name.removeprefix("version="))] = f"{table}/slot={slot}/{entry.base_name}"
+    return found
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest completed snapshot of ``table`` (empty with ``schema`` when none)."""
-    version = latest_version(table, before)
-    if version is None:
+    """The newest completed snapshot of ``table`` older than ``before``, if given (empty with ``schema`` when none)."""
+    folders = {v: folder for v, folder in snapshot_folders(table).items() if before is None or v < before}
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_folder(table, version))
+    return spark.read.schema(schema).parquet(folders[max(folders)])
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -96,6 +95,16 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(table).select(*columns)
 
 
+@contextmanager
+def kept_in_memory(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch that is read more than once, and let go of it even when the batch fails."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -28,19 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from regionledger.functions import exact_sum, fits_long, is_valid_amount
-from regionledger.operators import LAYOUTS, broadcast_if_small, clean_lines, rejected_lines, require
+from regionledger.functions import exact_sum, is_valid_amount
+from regionledger.operators import LAYOUTS, clean_lines, rejected_lines
 from regionledger.plans.report import REPORT_COLUMNS, complete_report
+from regionledger.plans.totals import totals_as_long
 from regionledger.sources.landing import MANIFEST_SCHEMA, described_files, land_files
 from regionledger.streaming.common import (
     FILES_PER_BATCH,
     MAX_FILE_AGE,
     batch_folder,
     fact_line_stream,
+    kept_in_memory,
     read_batches,
     read_snapshot,
     run_until_drained,
-    version_folder,
+    write_snapshot,
 )
 
 CLEANED_SCHEMA = "source string, file_name string, province string, amount string"
@@ -113,11 +115,10 @@ def start_clean_stream(
     cleaned, rejects = f"{out_root}/cleaned", f"{out_root}/rejects"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        kept, rejected = _kept_and_rejected(batch)
-        kept.write.mode("overwrite").parquet(batch_folder(cleaned, batch_id))
-        rejected.write.mode("overwrite").parquet(batch_folder(rejects, batch_id))
-        batch.unpersist()
+        with kept_in_memory(batch):
+            kept, rejected = _kept_and_rejected(batch)
+            kept.write.mode("overwrite").parquet(batch_folder(cleaned, batch_id))
+            rejected.write.mode("overwrite").parquet(batch_folder(rejects, batch_id))
 
     stream = fact_line_stream(spark, landing_dir, files_per_batch)
     return _start(stream, sink, f"{out_root}/_checkpoint", "clean_stream", every)
@@ -142,16 +143,6 @@ def _merge_totals(previous: DataFrame, batch_sums: DataFrame) -> DataFrame:
     return merged.select("source", "province", F.col("total").cast("decimal(38,0)").alias("total"))
 
 
-def totals_as_long(totals: DataFrame) -> DataFrame:
-    """Running totals narrowed to BIGINT; a total outside its range fails the job."""
-    checked = require(
-        totals,
-        fits_long("total"),
-        F.concat(F.lit("total outside the 64-bit range for key: "), F.col("province")),
-    )
-    return checked.select("source", "province", F.col("total").cast("long").alias("total"))
-
-
 def _update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
     """Quarantine the batch's invalid amounts and write totals snapshot ``batch_id``."""
     totals, quarantine = f"{out_root}/totals", f"{out_root}/quarantine"
@@ -159,7 +150,7 @@ def _update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, out_roo
     kept.where(~is_valid_amount("amount")).write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
     previous = read_snapshot(spark, totals, TOTALS_SCHEMA, before=batch_id)
     sums = _batch_sums(kept)
-    _merge_totals(previous, sums).write.mode("overwrite").parquet(version_folder(totals, batch_id))
+    write_snapshot(_merge_totals(previous, sums), totals, batch_id)
     return sums
 
 
@@ -169,9 +160,8 @@ def start_totals_stream(
     """Keep running per-(source, province) totals under ``out_root/totals`` as files land."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _update_totals(spark, batch, batch_id, out_root)
-        batch.unpersist()
+        with kept_in_memory(batch):
+            _update_totals(spark, batch, batch_id, out_root)
 
     stream = fact_line_stream(spark, landing_dir, files_per_batch)
     return _start(stream, sink, f"{out_root}/_checkpoint", "totals_stream", every)
@@ -204,26 +194,25 @@ def start_report_stream(
     ``lookup`` is the fixed revenue lookup (``province, revenue_base``).
     """
     report = f"{out_root}/report"
-    revenue = broadcast_if_small(lookup.select("province", "revenue_base").checkpoint(eager=True))
+    revenue = lookup.select("province", "revenue_base").checkpoint(eager=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        sums = _update_totals(spark, batch, batch_id, out_root)
-        totals = totals_as_long(read_snapshot(spark, f"{out_root}/totals", TOTALS_SCHEMA, before=batch_id + 1))
-        touched = sums.select("province").distinct()
-        touched_totals = totals.join(touched, "province", "left_semi")
-        fresh = complete_report(touched_totals, revenue)
-        previous = read_snapshot(spark, report, REPORT_SCHEMA, before=batch_id)
-        upserted = previous.join(touched, "province", "left_anti").unionByName(fresh.select(*REPORT_COLUMNS))
-        upserted.write.mode("overwrite").parquet(version_folder(report, batch_id))
-        batch.unpersist()
+        with kept_in_memory(batch):
+            sums = _update_totals(spark, batch, batch_id, out_root)
+            totals = totals_as_long(read_snapshot(spark, f"{out_root}/totals", TOTALS_SCHEMA, before=batch_id + 1))
+            touched = sums.select("province").distinct()
+            touched_totals = totals.join(touched, "province", "left_semi")
+            fresh = complete_report(touched_totals, revenue)
+            previous = read_snapshot(spark, report, REPORT_SCHEMA, before=batch_id)
+            upserted = previous.join(touched, "province", "left_anti").unionByName(fresh.select(*REPORT_COLUMNS))
+            write_snapshot(upserted, report, batch_id)
 
     stream = fact_line_stream(spark, landing_dir, files_per_batch)
     return _start(stream, sink, f"{out_root}/_checkpoint", "report_refresh", every)
 
 
 def run_report_stream(
-    spark: SparkSession, landing_dir: str, lookup: DataFrame, out_root: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, lookup: DataFrame, out_root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Bring the report table up to date with the files landed so far; its rows."""
     run_until_drained(start_report_stream(spark, landing_dir, lookup, out_root, files_per_batch, every=None))

@@ -13,7 +13,6 @@ from regionledger.operators import (
     BANK,
     ESTATE,
     NETWORK,
-    broadcast_if_small,
     clean_lines,
     last_per_key,
     number_rows,
@@ -176,14 +175,6 @@ def test_number_rows_orders_by_utf8_bytes(spark):
     assert got == sorted(keys, key=lambda k: k.encode("utf-8"))
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(50)
-    joined_small = spark.range(100).join(broadcast_if_small(small, max_rows=20), "id")
-    joined_big = spark.range(100).join(broadcast_if_small(big, max_rows=20), "id")
-    assert joined_small.count() == 10 and joined_big.count() == 50
-
-
 def test_require_fails_even_when_only_counted(spark):
     df = spark.createDataFrame([(1,), (None,)], "v int")
     guarded = require(df, F.col("v").isNotNull(), F.lit("missing v"))

@@ -10,8 +10,7 @@ from delivery_rows import line_frame
 from regionledger.operators import BANK, NETWORK, clean_lines
 from regionledger.plans.report import complete_report
 from regionledger.plans.totals import totals_of
-from regionledger.sources.revenue import revenue_lookup
-from regionledger.sources.tables import read_lines, read_table
+from regionledger.sources.tables import read_lines
 
 
 def test_cleaning_is_narrow_and_prunes_columns(spark, data_root):
@@ -34,16 +33,12 @@ def test_totals_aggregate_before_the_shuffle(spark, data_root):
     assert plan.count("Exchange (") == 1
 
 
-def test_revenue_lookup_is_broadcast(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
-    lookup = revenue_lookup(read_table(spark, tables, "revenue_lines"))
-    totals = spark.createDataFrame(
-        [("bank", "广东省", 1), ("estate", "广东省", 2), ("network", "广东省", 3)],
-        "source string, province string, total long",
-    )
+def test_the_merge_shuffles_once_and_joins_nothing(spark):
+    totals = spark.createDataFrame([("bank", "广东省", 1)], "source string, province string, total long")
+    lookup = spark.createDataFrame([("广东省", 1)], "province string, revenue_base long")
     plan = plan_text(complete_report(totals, lookup))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange (") == 1
+    assert "Join" not in plan
 
 
 def test_totals_read_only_the_summed_partition(spark, scratch):

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from regionledger.functions.amounts import base_units_from_exact_text
 from regionledger.plans.clean import bank_clean
-from regionledger.plans.pipeline import run_regional_report
-from regionledger.plans.report import merge_report
+from regionledger.plans.pipeline import ingest_into, run_regional_report
+from regionledger.plans.report import ReportCheckError, merge_report, regional_report_strict
 from regionledger.plans.totals import bank_totals, province_measures
 
 PROVINCE = "广东省"
@@ -22,7 +23,7 @@ def loan(amount: int) -> str:
     return ",".join(fields)
 
 
-def estate(amount: int) -> str:
+def estate(amount: int | str) -> str:
     return ",".join(["x", PROVINCE, "x", "x", str(amount), "x", "x", "x", "x"])
 
 
@@ -62,6 +63,48 @@ def test_a_source_without_files_leaves_gaps_only(spark, scratch):
     assert run_regional_report(spark, landing, f"{scratch}/out").collect() == []
 
 
+def test_names_with_special_characters_are_landed_as_they_are(spark, scratch):
+    names = ["bank_loans_省 1.csv", "bank_loans_#2.csv", "bank_loans_%41.csv"]
+    deliver(f"{scratch}/landing", {name: loan(1) for name in names})
+    manifest = ingest_into(spark, f"{scratch}/landing")
+    assert sorted(r.file_name for r in manifest.collect()) == sorted(names)
+    raw = manifest.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0] + "/raw/bank"
+    assert sorted(os.listdir(raw)) == sorted(names)
+
+
+def test_a_file_shorter_than_listed_is_refused(spark, scratch):
+    deliver(f"{scratch}/landing", {"bank_loans_1.csv": loan(1)})
+    size = os.path.getsize(f"{scratch}/landing/bank_loans_1.csv")
+
+    def listed(n: int):
+        return spark.createDataFrame([("bank_loans_1.csv", n), ("gone.csv", 5)], "entry_name string, size_bytes long")
+
+    assert [r.size_bytes for r in ingest_into(spark, f"{scratch}/landing", listed(size - 1)).collect()] == [size]
+    with pytest.raises(PySparkException, match="bank_loans_1.csv"):
+        ingest_into(spark, f"{scratch}/landing", listed(size + 1))
+
+
+def as_tables(spark, folder: str, files: dict[str, str]) -> str:
+    """The files as line tables."""
+    kinds = {"loan": "bank_loans_", "estate": "estate_invest_", "shop": "eshop_orders_", "revenue": "fiscal_revenue_"}
+    for table, prefix in kinds.items():
+        rows = [(name, text, 1) for name, text in files.items() if name.startswith(prefix)]
+        lines = spark.createDataFrame(rows, "file_name string, value string, line_no int")
+        lines.withColumn("landed_at", F.current_timestamp()).write.parquet(f"{folder}/{table}_lines.parquet")
+    return folder
+
+
+def test_the_strict_report_succeeds_or_names_the_fault(spark, scratch):
+    good = as_tables(spark, f"{scratch}/good", DELIVERY)
+    assert [tuple(r) for r in regional_report_strict(spark, good).collect()] == [(PROVINCE, 5.0, 10.99, 3.0, 4.0)]
+    invalid = as_tables(spark, f"{scratch}/invalid", DELIVERY | {"estate_invest_000001.csv": estate("1.5")})
+    with pytest.raises(ReportCheckError, match="'1.5' in estate_invest_000001.csv"):
+        regional_report_strict(spark, invalid)
+    without_revenue = as_tables(spark, f"{scratch}/gap", DELIVERY | {"fiscal_revenue_2017.csv": "北京市,5"})
+    with pytest.raises(ReportCheckError, match=PROVINCE):
+        regional_report_strict(spark, without_revenue)
+
+
 @pytest.fixture()
 def tables(spark, data_root, scratch) -> str:
     """Tables whose loan lines are empty."""

@@ -102,6 +102,29 @@ def test_replayed_totals_batch_rebuilds_the_same_snapshot(spark, scratch):
     assert {(r.source, r.province): r.total for r in totals} == EXPECTED_TOTALS
 
 
+def test_many_batches_leave_few_snapshots(spark, scratch):
+    from regionledger.streaming.common import KEPT_SNAPSHOTS, read_snapshot, write_snapshot
+
+    table = f"{scratch}/numbers"
+    for version in range(KEPT_SNAPSHOTS + 3):
+        write_snapshot(spark.createDataFrame([(version,)], "n int"), table, version)
+    assert len([name for name in os.listdir(table) if name.startswith("slot=")]) == KEPT_SNAPSHOTS
+    assert [r.n for r in read_snapshot(spark, table, "n int").collect()] == [KEPT_SNAPSHOTS + 2]
+    assert [r.n for r in read_snapshot(spark, table, "n int", before=KEPT_SNAPSHOTS + 2).collect()] == [KEPT_SNAPSHOTS + 1]
+
+
+def test_an_invalid_amount_is_set_aside_once(spark, scratch):
+    from regionledger.streaming.jobs import read_stream_quarantine
+
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/{FILE_NAMES['estate']}", "w", encoding="utf-8") as file:
+        file.write("a,广东省,,,1.5,,,,z\nb,广东省,,,2,,,,z\n")
+    totals = run_totals_stream(spark, f"{scratch}/landing", f"{scratch}/out").collect()
+    assert [tuple(r) for r in totals] == [("estate", "广东省", 2)]
+    aside = read_stream_quarantine(spark, f"{scratch}/out").collect()
+    assert [tuple(r) for r in aside] == [("estate", FILE_NAMES["estate"], "广东省", "1.5")]
+
+
 def test_stream_side_tables_account_for_every_line(spark, scratch):
     from delivery_rows import FACT_LINES
 
