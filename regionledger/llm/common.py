@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,23 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+@contextmanager
+def bucketed(table: DataFrame, by: str, made: Callable[[DataFrame], DataFrame], name: str) -> Iterator[DataFrame]:
+    """made(table), stored in buckets of the column ``by``, which made keeps: joins on it then move the other side only.
+
+    The rows are dealt to their buckets before ``made`` adds to them. The catalog knows the buckets until the block ends.
+    """
+    spark = table.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entry = f"{name}_{uuid4().hex}"
+    rows = made(table.repartition(buckets, by))
+    rows.write.bucketBy(buckets, by).saveAsTable(entry, format="parquet", path=run_folder(spark, name))
+    try:
+        yield spark.table(entry)
+    finally:
+        spark.sql(f"DROP TABLE {entry}")
+
+
 def share_package(spark: SparkSession) -> None:
     """Send this package to the session's Python workers, once, so that they needn't have it installed."""
     root = Path(__file__).parents[2]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from regionledger.llm.common import share_package, stored
+from regionledger.llm.common import bucketed, share_package, stored
 from regionledger.llm.components import components
 from regionledger.llm.word_hashes import hashes, sequences, split
 from regionledger.sources.tables import read_table
@@ -51,12 +51,9 @@ def signature(numbers: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, key: str, text: str, size: int, with_shingles: bool = False) -> DataFrame:
-    """Per row: id, n (shingles), content (equal for equal sets, null for empty ones) and signature.
-
-    If asked for, the shingles follow, and short forms of them and of the signature for a first comparison.
-    """
+    """Per row: id, n (shingles), content (equal for equal sets, null for empty ones), signature and, if asked for, shingles."""
     share_package(docs.sparkSession)
-    fields = "id bigint, n bigint, content binary, signature array<bigint>" + ", shingles array<bigint>, brief binary, coordinates binary" * with_shingles
+    fields = "id bigint, n bigint, content binary, signature array<bigint>" + ", shingles array<bigint>" * with_shingles
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,8 +66,6 @@ def sketch(docs: DataFrame, key: str, text: str, size: int, with_shingles: bool
                 columns["signature"] = pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))
                 if with_shingles:
                     columns["shingles"] = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
-                    columns["brief"] = pa.array([s.astype(np.uint32).tobytes() for s in sets], pa.binary())
-                    columns["coordinates"] = pa.array([signature(s).astype(np.uint32).tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col(key).cast("bigint"), text).mapInArrow(sketched, fields)
@@ -120,11 +115,31 @@ def stars(lists: DataFrame, turn: int) -> DataFrame:
     return outside.select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
 
 
+def likely_pairs(members: pd.DataFrame, crossing: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of two members that share a list but no component, and agree in enough coordinates.
+
+    Two documents may share several lists; they are a pair only in that of the first coordinate their prefixes share.
+    """
+    posting, component, block, prefix = (members[c].to_numpy() for c in ("posting", "component", "block", "prefix"))
+    coordinates = np.stack(members["coordinates"])
+    own = (prefix[:, None] >> np.arange(COORDINATES) & 1).astype(bool)
+    open_pairs = (posting[:, None] == posting) & (component[:, None] != component)
+    if crossing:
+        open_pairs &= block[:, None] != block
+    left, right = np.nonzero(np.triu(open_pairs))
+    for start in range(0, len(left), 50_000):
+        a, b = left[start : start + 50_000], right[start : start + 50_000]
+        agree = coordinates[a] == coordinates[b]
+        here = (agree & own[a] & own[b]).argmax(axis=1) == posting[a] >> 32
+        likely = here & (agree.sum(axis=1) >= AGREEING)
+        yield a[likely], b[likely]
+
+
 def across(lists: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs (a, b) among all those that share a list but no component.
+    """The similar pairs (a, b) among all those that share a list but no component.
 
     Lists are compared in blocks inside the tasks, small lists some at a time, so pairs that differ are never rows. A
-    pair that shares several lists is looked at in one of them.
+    first pass looks at signatures alone; shingles follow only for the members that have a likely partner in their list.
     """
     sizes = lists.groupBy("posting").agg(F.count("*").alias("members"))
     gathered = max((lists.count()) // BLOCK, 1)
@@ -134,33 +149,40 @@ def across(lists: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int)
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     one, two = F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
     rows = paired.select("id", "posting", "component", "block", "place", one, two)
-    rows = rows.join(prefixes, "id").join(sets.select("id", "brief", "coordinates"), "id")
+    short = F.transform("signature", lambda x: (x % (1 << 15)).cast("smallint")).alias("coordinates")
+    rows = rows.join(prefixes, "id").join(sets.select("id", short), "id")
+
+    def promising(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        partnered = np.zeros(len(members), bool)
+        for a, b in likely_pairs(members, key[1] != key[2]):
+            partnered[a] = partnered[b] = True
+        return members[partnered]
 
     def alike(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        _, first, second = key
-        posting, component, block, prefix = (members[c].to_numpy() for c in ("posting", "component", "block", "prefix"))
-        coordinates = np.frombuffer(b"".join(members["coordinates"]), "<u4").reshape(-1, COORDINATES)
-        own = (prefix[:, None] >> np.arange(COORDINATES) & 1).astype(bool)
-        sets_of = [frozenset(np.frombuffer(brief, "<u4").tolist()) for brief in members["brief"]]
-        open_pairs = (posting[:, None] == posting) & (component[:, None] != component)
-        if first != second:
-            open_pairs &= block[:, None] != block
-        left, right = np.nonzero(np.triu(open_pairs))
+        sets_of = [frozenset(numbers.tolist()) for numbers in members["shingles"]]
         found = []
-        for start in range(0, len(left), 50_000):
-            a, b = left[start : start + 50_000], right[start : start + 50_000]
-            agree = coordinates[a] == coordinates[b]
-            here = (agree & own[a] & own[b]).argmax(axis=1) == posting[a] >> 32
-            likely = here & (agree.sum(axis=1) >= AGREEING)
-            for i, j in zip(a[likely].tolist(), b[likely].tolist(), strict=True):
-                common = len(sets_of[i] & sets_of[j])
-                if (100 + percent) * common >= percent * (len(sets_of[i]) + len(sets_of[j])):
+        for a, b in likely_pairs(members, key[1] != key[2]):
+            for i, j in zip(a.tolist(), b.tolist(), strict=True):
+                if (100 + percent) * len(sets_of[i] & sets_of[j]) >= percent * (len(sets_of[i]) + len(sets_of[j])):
                     found.append((i, j))
-        ids = members["id"].to_numpy()
-        pairs = ids[np.array(found, np.int64).reshape(-1, 2)]
+        pairs = members["id"].to_numpy()[np.array(found, np.int64).reshape(-1, 2)]
         return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
 
-    return rows.groupBy("place", "one", "two").applyInPandas(alike, "a bigint, b bigint").distinct()
+    place = ("place", "one", "two")
+    partnered = rows.groupBy(*place).applyInPandas(promising, rows.schema)
+    return partnered.join(sets.select("id", "shingles"), "id").groupBy(*place).applyInPandas(alike, "a bigint, b bigint").distinct()
+
+
+def linked(lists: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, component) of the documents that similar sets link, among those that share a list."""
+    links = stored(lists.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), "links")
+    labels = components(links)
+    for turn in range(STARS):
+        lists = stored(mixed(lists, labels), "mixed-lists")
+        links = links.union(stored(confirm(stars(lists, turn), sets, percent), "links"))
+        labels = components(links)
+    lists = stored(mixed(lists, labels), "mixed-lists")
+    return components(links.union(stored(across(lists, prefixes, sets, percent), "links")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -176,18 +198,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     lists = stored(postings(first), "postings")
     prefixes = lists.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftright(posting, 32) AS int))")).alias("prefix"))
     members = lists.select("id").distinct()
-    whole = docs.join(members, F.col(key) == members.id, "left_semi")
-    sets = stored(sketch(whole, key, text, size, with_shingles=True), "shingles")
-
-    links = stored(lists.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), "links")
-    labels = components(links)
-    for turn in range(STARS):
-        lists = stored(mixed(lists, labels), "mixed-lists")
-        links = links.union(stored(confirm(stars(lists, turn), sets, percent), "links"))
-        labels = components(links)
-    lists = stored(mixed(lists, labels), "mixed-lists")
-    rest = stored(confirm(across(lists, prefixes, sets, percent), sets, percent), "links")
-    labels = components(links.union(rest))
+    whole = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).join(members, "id", "left_semi")
+    with bucketed(whole, "id", lambda rows: sketch(rows, "id", "text", size, with_shingles=True), "shingles") as sets:
+        labels = linked(lists, prefixes, sets, percent)
 
     named = first.select("content", "id").join(labels, "id", "left")
     named = named.select("content", F.coalesce("component", "id").alias("component"))
