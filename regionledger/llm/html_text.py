@@ -122,6 +122,10 @@ def read_page(page: str, wanted: int | None = None) -> tuple[Counter, str]:
     return scores, "\n".join(blocks)
 
 
+#: Parts that a host's pages are dealt into to meet its path, so that a host with many pages isn't one task's work.
+HOST_PARTS = 64
+
+
 def best(scores: Counter) -> int | None:
     return max(scores, key=lambda path: (scores[path], -path), default=None)
 
@@ -163,9 +167,11 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame
     votes = pages.select(host.alias("_host"), F.explode(container_scores(F.col(page))).alias("vote"))
     counted = votes.groupBy("_host", "vote.path").agg(F.sum("vote.score").alias("score"))
     winners = counted.groupBy("_host").agg(F.max(F.struct("score", (-F.col("path")).alias("first"))).alias("winner"))
-    winners = winners.select("_host", (-F.col("winner.first")).alias("_path"))
-    placed = pages.withColumn("_host", host).join(winners, "_host", "left")
-    return placed.withColumn("text", text_at(F.col(page), F.col("_path"))).drop("_host", "_path")
+    part = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part")
+    winners = winners.select("_host", (-F.col("winner.first")).alias("_path"), part)
+    placed = pages.withColumns({"_host": host, "_part": F.monotonically_increasing_id() % HOST_PARTS})
+    placed = placed.join(winners, ["_host", "_part"], "left")
+    return placed.withColumn("text", text_at(F.col(page), F.col("_path"))).drop("_host", "_part", "_path")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
