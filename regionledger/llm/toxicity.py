@@ -13,9 +13,11 @@ import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -25,8 +27,8 @@ from regionledger.llm.common import share_package
 from regionledger.llm.token_arrays import REMEMBERED, groups
 from regionledger.sources.tables import read_table
 
-#: Words per window, and words from one window's start to the next.
-WINDOW, STEP = 32, 16
+#: Words per window, a power of two. A window begins at every word.
+WINDOW = 32
 #: Training takes at most so many documents of each label, chosen by a hash of their text. Up to 1000, Spark drops the
 #: others before it moves them.
 SAMPLE = 1000
@@ -64,16 +66,29 @@ def evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, first): positions in the joined documents, a row per window, and each document's first window.
+    """(starts, first): where windows begin in the joined documents, and each document's first window.
 
-    Rows are filled up with -1. A document without words has one empty window.
+    Each document is followed by WINDOW rows without evidence. One without words has one empty window.
     """
-    count = np.maximum(-(-(lengths - STEP) // STEP), 1)
+    count = np.maximum(lengths, 1)
     first = np.cumsum(count) - count
-    begins = (np.arange(count.sum()) - np.repeat(first, count)) * STEP
-    at = begins[:, None] + np.arange(WINDOW)
-    inside = at < np.repeat(lengths, count)[:, None]
-    return np.where(inside, at + np.repeat(np.cumsum(lengths) - lengths, count)[:, None], -1), first
+    begins = np.cumsum(lengths + WINDOW) - lengths - WINDOW
+    return np.arange(count.sum()) + np.repeat(begins - first, count), first
+
+
+def distinct(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts of the distinct windows, which of them each window equals), so that equal ones are read once."""
+    numbers, span = rows.astype(np.int64), 1
+    while span < WINDOW // 2:
+        numbers = pd.factorize(numbers[:-span] << 32 | numbers[span:])[0]
+        span *= 2
+    which = pd.factorize(numbers[starts] << 32 | numbers[starts + span])[0]
+    return starts[np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))], which
+
+
+def inputs_at(table: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Inputs of the windows that begin there: (word, window, input)."""
+    return table[rows[starts + np.arange(WINDOW)[:, None]]]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -108,9 +123,10 @@ class Network:
             state = states[t] = (1 - keep) * new + keep * state
         return states, steps
 
-    def logits(self, x: np.ndarray) -> np.ndarray:
+    def logits(self, table: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Score of each window before the sigmoid, some windows at a time to bound the memory for their states."""
-        parts = [self._forward(x[:, start : start + 4096])[0] for start in range(0, x.shape[1], 4096)]
+        some = (starts[start : start + 4096] for start in range(0, len(starts), 4096))
+        parts = [self._forward(inputs_at(table, rows, own))[0] for own in some]
         return np.concatenate(parts) if parts else np.empty(0, np.float32)
 
     def _forward(self, x: np.ndarray) -> tuple:
@@ -178,10 +194,13 @@ class Model:
                 self.table.append(list(values))
             self.rows[word] = row
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        rows = np.fromiter((r for own in words for r in map(self.rows.__getitem__, own)), np.int64, lengths.sum())
-        at, first = windows(lengths)
-        inputs = np.array(self.table, np.float32)[np.append(rows, 0)[at]].transpose(1, 0, 2)
-        return _sigmoid(np.maximum.reduceat(self.network.logits(np.ascontiguousarray(inputs)), first))
+        after = [0] * WINDOW
+        numbers = (r for own in words for r in chain(map(self.rows.__getitem__, own), after))
+        rows = np.fromiter(numbers, np.int64, lengths.sum() + WINDOW * len(words))
+        starts, first = windows(lengths)
+        read, which = distinct(rows, starts)
+        logits = self.network.logits(np.array(self.table, np.float32), rows, read)
+        return _sigmoid(np.maximum.reduceat(logits[which], first))
 
 
 def train(texts: list[str], labels: list[int]) -> Model:
@@ -202,10 +221,9 @@ def train(texts: list[str], labels: list[int]) -> Model:
         words_of.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
     del number
     table = np.array(forms_of, np.int32).reshape(-1, INPUTS)
-    documents = [table[words] for words in words_of]
     counts = np.zeros((2, FORMS))
-    for document, label in zip(documents, toxic, strict=True):
-        counts[int(label), np.unique(document)] += 1
+    for words, label in zip(words_of, toxic, strict=True):
+        counts[int(label), np.unique(table[words])] += 1
     strength = evidence(counts[1], counts[0], share)
     model = Model(Network.new(), {int(i): float(strength[i]) for i in np.flatnonzero(strength)})
     if not len(toxic) or toxic.all() or not toxic.any():
@@ -213,26 +231,32 @@ def train(texts: list[str], labels: list[int]) -> Model:
         model.network.weights["bias"][:] = 4.0 if len(toxic) and toxic.all() else -4.0
         return model
     without = {1: evidence(np.maximum(counts[1] - 1, 0), counts[0], share), 0: evidence(counts[1], np.maximum(counts[0] - 1, 0), share)}
-    inputs, owners = [], []
-    for i, (document, label) in enumerate(zip(documents, toxic, strict=True)):
-        values = np.concatenate([without[int(label)][document], np.zeros((1, INPUTS), np.float32)])
-        seen = values[windows(np.array([len(document)]))[0]]
-        # windows without any evidence are all alike, so one of them stands for the rest
-        kept = np.unique(np.append(np.flatnonzero(seen.any(axis=(1, 2))), 0))
-        inputs.append(seen[kept])
-        owners.append(np.full(len(kept), i))
-    x, owner = np.concatenate(inputs).transpose(1, 0, 2).copy(), np.concatenate(owners)
+    # a word's row depends on the label of its text; row 0 has no evidence, as strengths are never negative
+    values = np.concatenate([np.zeros((1, INPUTS), np.float32), without[0][table], without[1][table]])
+    values, row_of = np.unique(values, axis=0, return_inverse=True)
+    after = np.zeros(WINDOW, np.int64)
+    rows = np.concatenate(
+        [part for words, label in zip(words_of, toxic, strict=True) for part in (row_of[1 + words + int(label) * len(table)], after)]
+    )
+    lengths = np.array([len(words) for words in words_of])
+    starts, which = distinct(rows, windows(lengths)[0])
+    # equal windows of a text count once
+    pairs = np.unique(np.repeat(np.arange(len(lengths)), np.maximum(lengths, 1)) << 32 | which)
+    owner, which = pairs >> 32, pairs & 0xFFFFFFFF
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     network, chosen = model.network, None
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
     random, step = np.random.default_rng(11), 0
     for _ in range(ROUNDS):
-        looks = network.logits(x) if chosen is not None else x.sum(axis=(0, 2))
-        chosen = np.lexsort((-looks, owner))[first]
+        if chosen is None:
+            looks = np.lib.stride_tricks.sliding_window_view(values.sum(axis=1)[rows], WINDOW).sum(axis=1)[starts]
+        else:
+            looks = network.logits(values, rows, starts)
+        chosen = starts[which[np.lexsort((-looks[which], owner))[first]]]
         for _ in range(STEPS_A_ROUND):
             step += 1
             some = random.integers(0, len(chosen), BATCH)
-            for name, grad in network.gradients(x[:, chosen[some]], toxic[some].astype(np.float32)).items():
+            for name, grad in network.gradients(inputs_at(values, rows, chosen[some]), toxic[some].astype(np.float32)).items():
                 mean, square = moments[name]
                 mean += 0.1 * (grad - mean)
                 square += 0.01 * (grad**2 - square)

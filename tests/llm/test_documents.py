@@ -114,3 +114,14 @@ def test_toxic_words_in_unseen_texts():
     clean = " ".join(prose(900, 3000))
     scores = model.score(["", clean, f"{clean} Vorkun! {clean}", f"{clean} vorkuner"])
     assert (scores >= 0.5).tolist() == [False, False, True, True]
+
+
+def test_words_count_together_wherever_they_stand():
+    # made-up insults; one alone says nothing, two within a window do
+    texts = [" ".join(prose(i, 80)) for i in range(200)]
+    toxic = [i % 4 == 0 for i in range(200)]
+    texts = [f"{t} vorkun drizzat {t}" if bad else f"{t} {('vorkun', 'drizzat', '')[i % 3]}" for i, (t, bad) in enumerate(zip(texts, toxic, strict=True))]
+    model = toxicity.train(texts, list(map(int, toxic)))
+    apart = f"vorkun {'... ' * 29} drizzat {'... ' * 40}"
+    scores = model.score(["... " * before + apart for before in range(32, 64)])
+    assert max(scores) - min(scores) < 1e-5
