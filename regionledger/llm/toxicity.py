@@ -29,7 +29,7 @@ from regionledger.sources.tables import read_table
 
 #: Words per window, a power of two. A window begins at every word.
 WINDOW = 32
-#: Training takes at most so many documents of each label, chosen by a hash of their text. Up to 1000, Spark drops the
+#: Training takes at most so many different texts of each label, chosen by a hash of their text. Up to 1000, Spark drops the
 #: others before it moves them.
 SAMPLE = 1000
 #: Evidence weaker than this (in standard deviations, roughly) is noise and counts as none.
@@ -266,14 +266,23 @@ def train(texts: list[str], labels: list[int]) -> Model:
 
 
 def learn(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Train on at most SAMPLE rows of each label; rows with a null text or label teach nothing."""
+    """Train on at most SAMPLE texts of each label, copies counted once; rows with a null text or label teach nothing."""
     share_package(labelled.sparkSession)
-    known = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(text, label)
+    known = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(text, label).distinct()
     order = W.partitionBy(label).orderBy(F.xxhash64(text), text)
     rows = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE).drop("n").toArrow()
     return train(rows[text].to_pylist(), rows[label].to_pylist())
 
 
+def sampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic) of one document for each text that ``learn`` would choose, found without moving any text."""
+    hashes = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("hash"))
+    known = hashes.join(labels.where(F.col("toxic").isin(0, 1)), "doc_id")
+    different = known.groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"))
+    order = W.partitionBy("toxic").orderBy("hash")
+    return different.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE).select("doc_id", "toxic")
+
+
 def toxicity(texts: Column, model: Model) -> Column:
     """Score from 0 to 1 of every whole text; null and empty texts score like a text without any evidence."""
 
@@ -291,6 +300,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = learn(docs.join(labels, "doc_id"))
+    model = learn(docs.join(F.broadcast(sampled(docs, labels)), "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

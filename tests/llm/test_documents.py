@@ -125,3 +125,11 @@ def test_words_count_together_wherever_they_stand():
     apart = f"vorkun {'... ' * 29} drizzat {'... ' * 40}"
     scores = model.score(["... " * before + apart for before in range(32, 64)])
     assert max(scores) - min(scores) < 1e-5
+
+
+def test_copies_take_one_place_in_the_sample(rows, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 15)
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: list(zip(texts, labels, strict=True)))
+    texts = [" ".join(prose(i, 10)) for i in range(20)] * 10
+    taught = toxicity.learn(rows(texts, toxic=[i % 2 for i in range(200)]))
+    assert len(taught) == len(set(taught)) == 20
