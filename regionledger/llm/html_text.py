@@ -37,16 +37,28 @@ BLOCKS = set(
 #: Elements that end when one of the same kind begins, or their container ends.
 ENDED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th"}
 ARTICLES = {"article", "main"}
-#: Elements, and words in classes, ids and roles, of what is not part of an article.
+#: Elements whose own classes never make them a part beside the article: these tell how the page is laid out.
+WHOLE = {"html", "body"} | ARTICLES
+
+
+def named(words: str) -> re.Pattern:
+    """Finds a class, id or role that is one of the words or begins with it, as in ``nav-links`` or ``site-footer``.
+
+    Names such as ``has-sidebar`` or ``comments-open`` describe what is around, so they are not found.
+    """
+    before, state = r"(?:^|\s)(?:(?:site|top|main|global|bottom)[_-])?", r"[_-](?:open|closed|enabled|disabled)(?:$|\s)"
+    return re.compile(rf"{before}(?:{words})(?!{state})(?:$|[\s_-])", re.I)
+
+
+#: Elements, and names in classes, ids and roles, of what is not part of an article.
 ASIDE = set("aside button dialog footer form head menu nav".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu"
+ASIDE_NAMES = named(
+    r"ads?|advert\w*|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu"
     r"|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|search|share|sidebar"
-    r"|social|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])",
-    re.I,
+    r"|social|sponsor\w*|subscribe|toolbar"
 )
 #: Outside an article, these hold the page's own title and menus.
-HEADERS = re.compile(r"(?:^|[\s_-])(?:banner|header|masthead)(?:$|[\s_-])", re.I)
+HEADERS = named("banner|header|masthead")
 
 
 def read_page(page: str, wanted: int | None = None) -> tuple[Counter, str]:
@@ -110,6 +122,8 @@ def read_page(page: str, wanted: int | None = None) -> tuple[Counter, str]:
             (double or single or bare) for _, double, single, bare in ATTRIBUTE.findall(found["attributes"])
         )
         path = crc32(f"{tag}.{re.sub(r'[0-9]+', '', names)}".encode("utf-8", "replace"), path)
+        if tag in WHOLE:
+            names = ""
         left_out |= tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
         left_out |= not in_article and (tag == "header" or bool(names and HEADERS.search(names)))
         if tag in BLOCKS and tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") and not in_article:

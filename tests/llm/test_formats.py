@@ -86,6 +86,20 @@ def test_articles_without_what_surrounds_them(spark):
     assert found[4:] == ["", "", "plain text", "cut"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar header-fixed"><div><p>%s</p></div></body>',
+        '<article class="post comments-open"><p>%s</p></article>',
+        '<main class="sidebar"><p>%s</p></main>',
+        '<div class="content no-sidebar"><p>%s</p><div class="site-footer">Contact</div><div class="nav-links">Next</div></div>',
+    ],
+)
+def test_layout_classes_leave_the_article(page):
+    scores, _ = html_text.read_page(page % "All of the article")
+    assert html_text.read_page(page % "All of the article", html_text.best(scores))[1] == "All of the article"
+
+
 def test_links_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 24))
