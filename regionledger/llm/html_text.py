@@ -1,8 +1,8 @@
 """Main text of web pages, by a vote of each host's pages on where their articles lie.
 
 Pages of a host share a template. Every page scores its containers by the text
-they hold, the scores are added up per host and generalised path of tags and
-classes, and each page's text is then read from the path that won.
+they hold, directly or in others, the scores are added up per host and generalised
+path of tags and classes, and each page's text is then read from the path that won.
 """
 
 from __future__ import annotations
@@ -61,23 +61,46 @@ ASIDE_NAMES = named(
 HEADERS = named("banner|header|masthead")
 
 
+#: What a container without text of its own gets of the text in others: a little less than all, so that wrappers lose to
+#: the one container they wrap, but win if the article has parts in several. The body has the site's own parts, too.
+SHARE, BODY_SHARE = 0.97, 0.85
+
+
+def container_points(containers: list[list]) -> Counter:
+    """Points per path from (path, place of the container around it, points of its own text, share), outer ones first.
+
+    One with text of its own, such as a title or an introduction, gets all that is inside it, as that text would be
+    lost otherwise. Text that is all links has no points, but its container can still be chosen.
+    """
+    scores: Counter = Counter()
+    inside = [0.0] * len(containers)
+    for place in range(len(containers) - 1, -1, -1):
+        path, around, own, share = containers[place]
+        points = (own or 0) + inside[place] * (1 if own else share)
+        if points or own is not None:
+            scores[path] += round(points)
+        if around is not None:
+            inside[around] += points
+    return scores
+
+
 def read_page(page: str, wanted: int | None = None) -> tuple[Counter, str]:
     """(scores, text) of a page: points per container path, and the text of the containers with the path wanted.
 
     A path is a number made from the tags and classes down to the container, with digits taken out.
     """
-    scores: Counter = Counter()
+    containers = [[0, None, None, BODY_SHARE]]
     blocks, buffer = [], []
     linked = 0
-    stack = [("", 0, 0, False, False, wanted == 0)]  # tag, path, container's path, in article, left out, wanted
+    stack = [("", 0, 0, False, False, wanted == 0)]  # tag, path, container's place, in article, left out, wanted
 
     def close_block() -> None:
         nonlocal linked
         if buffer:
             text = " ".join(html.unescape("".join(buffer)).split())
             if text:
-                path = stack[-1][2]
-                scores[path] += max(len(text) - 2 * linked, 0)
+                container = containers[stack[-1][2]]
+                container[2] = (container[2] or 0) + max(len(text) - 2 * linked, 0)
                 if stack[-1][5]:
                     blocks.append(text)
             buffer.clear()
@@ -127,13 +150,16 @@ def read_page(page: str, wanted: int | None = None) -> tuple[Counter, str]:
         left_out |= tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
         left_out |= not in_article and (tag == "header" or bool(names and HEADERS.search(names)))
         if tag in BLOCKS and tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") and not in_article:
-            container = path
+            # an article is whole, so what is around it gets nothing of it
+            around = None if tag in ARTICLES else container
+            containers.append([path, around, None, BODY_SHARE if tag in ("html", "body") else SHARE])
+            container = len(containers) - 1
         in_article |= tag in ARTICLES
         stack.append((tag, path, container, in_article, left_out, inside or path == wanted))
     if not stack[-1][4]:
         buffer.append(page[at:])
     close_block()
-    return scores, "\n".join(blocks)
+    return container_points(containers), "\n".join(blocks)
 
 
 #: Parts that a host's pages are dealt into to meet its path, so that a host with many pages isn't one task's work.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 import tiktoken
@@ -100,6 +102,21 @@ def test_layout_classes_leave_the_article(page):
     assert html_text.read_page(page % "All of the article", html_text.best(scores))[1] == "All of the article"
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        '<div class="content"><p>Intro</p><section>%s</section><section>%s</section></div>',
+        '<div class="post"><h1>Title</h1><div class="entry">%s %s</div></div>',
+        '<div class="story"><div class="lead">%s</div><div class="facts">%s</div></div>',
+    ],
+)
+def test_articles_are_read_with_all_their_parts(article):
+    parts = "One part. " * 40, "Another part. " * 10
+    page = f'<body><div id="page">{article % parts}</div><div class="legal">All rights reserved</div></body>'
+    text = html_text.read_page(page, html_text.best(html_text.read_page(page)[0]))[1]
+    assert text.split() == " ".join(re.sub("<[^>]*>", " ", article % parts).split()).split()
+
+
 def test_links_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 24))
