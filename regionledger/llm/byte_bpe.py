@@ -1,9 +1,9 @@
 """Byte-level BPE: encoding by replaying merges over all distinct words of a batch at once, and decoding.
 
 The vocabulary is a rank file: per line a token in base64 and its rank, which
-is also its id. Instead of tokenizing word after word, an inverted index
-holds where each mergeable pair stands in any word. Merges are replayed from it in
-rank order, in all words at once, and update only the neighbours of merged pairs.
+is also its id. Instead of tokenizing word after word, one array holds the rank of
+the merge at every position of all words. Each pass makes the next merge of every
+word at once, and updates only the neighbours of merged pairs.
 """
 
 from __future__ import annotations
@@ -100,8 +100,8 @@ class Vocabulary:
     def replay(self, words: list[bytes]) -> list[bytes]:
         """Packed token ids of each word.
 
-        The index holds, for every pair of neighbours in any word, the rank of its merge and its position. Each pass
-        takes every word's next merge from it: the lowest rank, and of equal ones the first.
+        The index holds, for every position in any word, the rank at which it merges with the next. Each pass takes
+        every word's next merge from it: the lowest rank, and of equal ones the first.
         """
         short = [word if len(word) <= LONG else b"" for word in words]
         lengths = np.fromiter(map(len, short), np.int64, len(short))
