@@ -2,7 +2,7 @@
 
 Each word is given to the network as numbers: how strongly the word itself, and
 how strongly its first and last letters, go with toxic documents in the training
-rows. The letters catch disguised and inflected forms that were never seen. A
+rows. The letters catch forms never seen that keep a known beginning or end. A
 gated recurrent layer reads each window of words in both directions, attention
 picks the words that matter, and a text is as toxic as its most toxic window.
 """
