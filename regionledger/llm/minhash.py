@@ -149,8 +149,9 @@ def across(lists: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int)
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     one, two = F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
     rows = paired.select("id", "posting", "component", "block", "place", one, two)
-    short = F.transform("signature", lambda x: (x % (1 << 15)).cast("smallint")).alias("coordinates")
-    rows = rows.join(prefixes, "id").join(sets.select("id", short), "id")
+    # whole values, moved into the range of an int: shorter ones can agree by chance, which would hide a shared list
+    coordinates = F.transform("signature", lambda x: (x - (1 << 31)).cast("int")).alias("coordinates")
+    rows = rows.join(prefixes, "id").join(sets.select("id", coordinates), "id")
 
     def promising(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         partnered = np.zeros(len(members), bool)

@@ -62,6 +62,15 @@ def test_near_duplicates_match_all_pairs(rows, size):
     assert found == {i: (len(own), group[i]) for i, own in enumerate(sets)}
 
 
+def test_pairs_meet_in_the_first_list_that_they_share(spark):
+    # the first coordinates differ in their upper bits only
+    signatures = [[5, *[2**32 - 1] * 63], [5 + 2**20, *[2**32 - 1] * 63]]
+    lists = spark.createDataFrame([(i, (1 << 32) + 2**32 - 1, i) for i in range(2)], "id bigint, posting bigint, component bigint")
+    prefixes = spark.createDataFrame([(0, 3), (1, 3)], "id bigint, prefix bigint")
+    sets = spark.createDataFrame([(i, s, [1, 2, 3]) for i, s in enumerate(signatures)], "id bigint, signature array<bigint>, shingles array<bigint>")
+    assert [tuple(pair) for pair in minhash.across(lists, prefixes, sets, 80).collect()] == [(0, 1)]
+
+
 def test_tables_without_rows(rows):
     none = rows(["x"]).limit(0)
     assert minhash.near_duplicates(none).collect() == []
