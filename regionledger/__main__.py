@@ -21,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from regionledger.plans import audits, clean, pipeline, report, totals
+from regionledger.plans import audits, clean, pipeline, places, report, totals
 from regionledger.sources.revenue import revenue_lookup
 from regionledger.sources.tables import REVENUE_TABLE, read_table
 from regionledger.streaming import jobs as streams
@@ -57,6 +57,9 @@ TABLE_JOBS = {
     "currency_mix": audits.currency_mix,
     "late_deliveries": audits.late_deliveries,
     "key_variants": audits.key_variants,
+    "province_aliases": places.province_aliases,
+    "alias_report": places.alias_report,
+    "city_report": places.city_report,
 }
 
 

@@ -16,7 +16,7 @@ from regionledger.functions.amounts import (
 )
 from regionledger.functions.fields import field_at, field_count, present, split_fields
 from regionledger.functions.region import extract_region
-from regionledger.functions.text import join_record, number_text, strip_bom, trim_key
+from regionledger.functions.text import join_record, number_text, strip_bom, strip_padding, trim_key
 
 __all__ = [
     "AMOUNT_PATTERN",
@@ -34,6 +34,7 @@ __all__ = [
     "present",
     "split_fields",
     "strip_bom",
+    "strip_padding",
     "to_report_units",
     "trim_key",
 ]

@@ -13,12 +13,20 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x00, 0x21))
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# What pads a key in hand-kept files: also the ideographic space and a byte-order mark.
+KEY_PADDING = CONTROL_AND_SPACE + "\u3000" + BYTE_ORDER_MARK
+
 
 def trim_key(key: Column | str) -> Column:
     """Strip U+0000..U+0020 from both ends; U+3000 and others stay."""
     return F.btrim(as_col(key), F.lit(CONTROL_AND_SPACE))
 
 
+def strip_padding(key: Column | str) -> Column:
+    """Strip ``KEY_PADDING`` from both ends."""
+    return F.btrim(as_col(key), F.lit(KEY_PADDING))
+
+
 def strip_bom(text: Column | str) -> Column:
     """Remove one leading U+FEFF."""
     t = as_col(text)

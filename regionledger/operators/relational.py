@@ -45,7 +45,7 @@ def union_sources(frames: Mapping[str, DataFrame], label: str = "source") -> Dat
 
 
 def pivot_sources(
-    long_df: DataFrame, key: str, labels: Sequence[str], value: str = "total", label: str = "source"
+    long_df: DataFrame, key: str | Sequence[str], labels: Sequence[str], value: str = "total", label: str = "source"
 ) -> DataFrame:
     """One row per key with one column per label; values are placed, not added.
 
@@ -53,7 +53,7 @@ def pivot_sources(
     When a (key, label) pair repeats, the largest value is kept.
     """
     cols = [F.max(F.when(F.col(label) == F.lit(name), F.col(value))).alias(name) for name in labels]
-    return long_df.groupBy(key).agg(*cols)
+    return long_df.groupBy(*([key] if isinstance(key, str) else key)).agg(*cols)
 
 
 def last_per_key(df: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.functions import field_at, is_valid_amount
-from regionledger.functions.text import CONTROL_AND_SPACE
+from regionledger.functions import field_at, is_valid_amount, strip_padding
 from regionledger.operators import (
     BANK,
     LAYOUTS,
@@ -30,10 +29,6 @@ from regionledger.sources.tables import REVENUE_TABLE, read_all_lines, read_line
 # Position of the currency code in a loan line.
 LOAN_CURRENCY = 5
 
-# What a reader would strip from a padded key: U+0000..U+0020, the
-# ideographic space U+3000 and the byte-order mark U+FEFF.
-KEY_PADDING = CONTROL_AND_SPACE + "\u3000\ufeff"
-
 
 def currency_mix_of(loan_lines: DataFrame) -> DataFrame:
     """``province, currency, rows, total``: summed loan rows split by currency."""
@@ -83,14 +78,13 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_variants_of(long_totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """``source, province, total, normalized, recoverable`` for totals keys that are not revenue provinces.
 
-    ``normalized`` is the key with ``KEY_PADDING`` stripped from both ends;
+    ``normalized`` is the key without padding at either end;
     ``recoverable`` tells whether that form is a revenue province, i.e.
     whether padding alone keeps the amount out of the report.
     """
     provinces = lookup.select("province").distinct()
     unmatched = long_totals.join(provinces, "province", "left_anti")
-    normalized = F.btrim(F.col("province"), F.lit(KEY_PADDING))
-    keyed = unmatched.select("source", "province", "total", normalized.alias("normalized"))
+    keyed = unmatched.select("source", "province", "total", strip_padding("province").alias("normalized"))
     matches = provinces.select(F.col("province").alias("normalized"), F.lit(True).alias("recoverable"))
     joined = keyed.join(matches, "normalized", "left")
     return joined.select(

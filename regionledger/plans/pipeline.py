@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from regionledger.operators import LineLayout
 from regionledger.plans.report import run_merge
 from regionledger.plans.totals import run_clean_and_totals
-from regionledger.plans.workspace import run_folder, run_per_source
+from regionledger.plans.workspace import job_folder, run_folder, run_per_source
 from regionledger.sources.landing import file_manifest, run_ingest
 from regionledger.sources.revenue import REVENUE_FILE_2017, revenue_lookup
 from regionledger.sources.tables import LISTING_TABLE, read_table
-from regionledger.sources.text import plain_name, refuse_overlap
+from regionledger.sources.text import plain_name, read_own_text, refuse_overlap
 
 
 def read_landed_lines(spark: SparkSession, folder: str, landed: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def read_landed_lines(spark: SparkSession, folder: str, landed: DataFrame) -> Da
     """
     if landed.isEmpty():
         return spark.range(0).select(F.lit("").alias("file_name"), F.lit("").alias("value"))
-    lines = spark.read.text(folder).select(plain_name(F.col("_metadata.file_name")).alias("file_name"), "value")
+    lines = read_own_text(spark, folder).select(plain_name(F.col("_metadata.file_name")).alias("file_name"), "value")
     return lines.join(landed.select("file_name"), "file_name", "left_semi")
 
 
@@ -48,9 +48,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, value`` of small files, lines numbered from 1.
 
     Each file is read whole (one row per file), so this is only for files
-    small enough to broadcast, such as the revenue lookup.  A final line
-    terminator does not start another line; a carriage return before a line
-    feed is dropped.
+    small enough to broadcast, such as the revenue lookup.  Lines end at line
+    feeds only, and a final one does not start another line.
     """
     whole = spark.read.text(path, wholetext=True).select(
         plain_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("content")
@@ -61,7 +60,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(
         "file_name",
         (F.col("pos") + F.lit(1)).cast("int").alias("line_no"),
-        F.regexp_replace("value", "\r$", "").alias("value"),
+        "value",
     )
 
 
@@ -100,6 +99,6 @@ def ingest_into(spark: SparkSession, landing_dir: str, listing: DataFrame | None
     return run_ingest(spark, landing_dir, f"{root}/raw", f"{root}/manifest", listing)
 
 
-def regional_report_from(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The whole chain over ``landing_dir`` into a new output root."""
-    return run_regional_report(spark, landing_dir, run_folder(spark, "regional_report"))
+def regional_report_from(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """The whole chain over ``landing_dir``, replacing what its last run wrote to ``out``."""
+    return run_regional_report(spark, landing_dir, out or job_folder(spark, "regional_report", landing_dir))

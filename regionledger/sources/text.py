@@ -33,7 +33,7 @@ def plain_name(encoded: Column) -> Column:
 
 
 def read_own_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text this package wrote: split at line feeds only, as they were written."""
+    """Lines split at line feeds only, so that a carriage return stays part of its line."""
     return spark.read.option("lineSep", "\n").text(path)
 
 

@@ -43,6 +43,7 @@ def fact_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", MAX_FILE_AGE)
+        .option("lineSep", "\n")
         .load(landing_dir)
         .select(plain_name(F.col("_metadata.file_name")).alias("file_name"), "value")
     )

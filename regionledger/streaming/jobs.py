@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regionledger.functions import exact_sum, is_valid_amount
 from regionledger.operators import LAYOUTS, clean_lines, rejected_lines
-from regionledger.plans.report import REPORT_COLUMNS, complete_report
+from regionledger.plans.report import REPORT_COLUMNS, REPORT_SCHEMA, complete_report
 from regionledger.plans.totals import totals_as_long
 from regionledger.sources.landing import MANIFEST_SCHEMA, described_files, land_files
 from regionledger.streaming.common import (
@@ -49,7 +49,6 @@ CLEANED_SCHEMA = "source string, file_name string, province string, amount strin
 REJECTS_SCHEMA = "source string, file_name string, value string, n_fields int, reason string"
 QUARANTINE_SCHEMA = "source string, file_name string, province string, amount string"
 TOTALS_SCHEMA = "source string, province string, total decimal(38,0)"
-REPORT_SCHEMA = "province string, revenue double, bank double, estate double, network double"
 # Fixed schema of Spark's binary-file source; the content column is never read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
