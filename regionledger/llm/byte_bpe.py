@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regionledger.llm.common import share_package
-from regionledger.llm.token_arrays import REMEMBERED, WHITE, encode, groups, list_array, pack_ids
+from regionledger.llm.token_arrays import WHITE, Memory, encode, groups, list_array, pack_ids
 from regionledger.sources.tables import read_table
 
 #: The split pattern of the rank files; no merge crosses its matches.
@@ -32,8 +32,6 @@ PATTERN = (
 #: White space belongs to the word after it, so that a match of PATTERN never spans two parts.
 PART = rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-
-
 #: Words of more bytes are merged one by one; the others take part in the replay over all words.
 LONG = 200
 NONE = 1 << 30
@@ -56,8 +54,7 @@ class Vocabulary:
             if token[:i] in self.ranks and token[i:] in self.ranks
         )
         self.pairs, self.merged = np.array([*merges, (NONE << 32, NONE)], np.int64).T.copy()
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.parts, self.words = Memory(), Memory()
         self.split = regex.compile(PATTERN).findall
         self.cut = re.compile(PART).findall
 
@@ -142,13 +139,21 @@ class Vocabulary:
 
     def encode_parts(self, parts: list[str]) -> Iterator[bytes]:
         split = [[part] if part[1:].isalpha() and part[0] == " " else self.split(part) for part in parts]
-        new = list({word for words in split for word in words}.difference(self.words))
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = list({word for words in split for word in words})
-        self.words.update(zip(new, self.replay([word.encode() for word in new]), strict=True))
+        replay = lambda words: self.replay([word.encode() for word in words])
+        self.words.recall({word for words in split for word in words}, replay)
         return (b"".join(map(self.words.__getitem__, words)) for words in split)
 
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return encode(texts, self.cut, self.encode_parts, self.parts)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+    def forget(self) -> None:
+        """Free what tasks have remembered."""
+        self.parts.forget()
+        self.words.forget()
+
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """The rank file of a tokenizer folder, by default the one that TOKENIZER_DIR names. Its size doesn't grow."""
@@ -156,21 +161,29 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, key: str, text: str, ranks: bytes) -> DataFrame:
-    """``key`` and ``ids``, the token ids of each whole text, for every row. Null and empty texts have no ids."""
+def encode_texts(docs: DataFrame, key: str, text: str, ranks: bytes, decode: bool = False) -> DataFrame:
+    """``key`` and ``ids``, the token ids of each whole text, for every row. Null and empty texts have no ids.
 
+    With ``decode``, also ``decoded``, the bytes that the ids stand for, made where the ids are.
+    """
     share_package(docs.sparkSession)
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary.of(ranks)
         for batch in batches:
             done = 0
             for group in groups(value.as_py() for value in batch.column(1)):
-                ids = encode(group, vocabulary.cut, vocabulary.encode_parts, vocabulary.parts)
-                keys = batch.column(0).slice(done, len(group))
+                ids = vocabulary.encode(group)
+                columns = [batch.column(0).slice(done, len(group)), list_array(ids)]
+                if decode:
+                    columns.append(pa.array(map(vocabulary.decode, ids), pa.binary()))
                 done += len(group)
-                yield pa.RecordBatch.from_arrays([keys, list_array(ids)], [key, "ids"])
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+        vocabulary.forget()
 
     schema = T.StructType([docs.schema[key], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    if decode:
+        schema = schema.add("decoded", T.BinaryType())
     return docs.select(key, text).mapInArrow(encoded, schema)
 
 
@@ -179,8 +192,8 @@ def decode_ids(encoded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(arrays: pa.Array) -> pa.Array:
-        token = Vocabulary.of(ranks).tokens.__getitem__
-        own = (None if a.values is None else b"".join(map(token, a.values.to_numpy().tolist())) for a in arrays)
+        decode = Vocabulary.of(ranks).decode
+        own = (None if a.values is None else decode(a.values.to_numpy()) for a in arrays)
         return pa.array(own, pa.binary())
 
     return encoded.withColumn("decoded", decoded(ids))
@@ -189,8 +202,8 @@ def decode_ids(encoded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text of ``documents``; per document, its number of tokens and digests of both results."""
     ranks = read_ranks(tokenizer_dir)
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"), "doc_id", "text", ranks)
-    return decode_ids(encoded, ranks).select(
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), "doc_id", "text", ranks, decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

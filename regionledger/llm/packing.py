@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regionledger.llm.common import share_package
-from regionledger.llm.token_arrays import REMEMBERED, WHITE, encode, groups, pack_ids
+from regionledger.llm.token_arrays import WHITE, Memory, encode, groups, pack_ids
 from regionledger.sources.tables import read_table
 
 CAPACITY = 2048
@@ -43,8 +43,7 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {}
-        self.tokens: dict[str, list[int]] = {}
+        self.parts, self.tokens = Memory(), Memory()
         # Latin letters, digits and ASCII signs need no normalising but lower case, so that their words can go straight
         # to the model, which reads a byte as the character that byte-level vocabularies print for it.
         self.plain = re.compile(r"[!-~À-įĲ-ž]+").fullmatch
@@ -64,25 +63,25 @@ class WordTokenizer:
         """The text at white space; str.split() also splits at four control characters, which are no white space."""
         return self.white(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
-    def encode_word(self, word: str) -> bytes:
-        """Ids of one lower-case match of the tokenizer's split pattern."""
-        ids = self.tokens.get(word)
-        if ids is None:
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of lower-case matches of the tokenizer's split pattern."""
+        for word in words:
             printed = word if word.isascii() else word.encode().decode("latin-1").translate(self.printed)
-            ids = pack_ids([token.id for token in self.whole.model.tokenize(printed)])
-            self.tokens[word] = ids
-        return ids
+            yield pack_ids([token.id for token in self.whole.model.tokenize(printed)])
 
     def encode_parts(self, parts: list[str]) -> Iterator[bytes]:
-        if len(self.tokens) > REMEMBERED:
-            self.tokens.clear()
+        split = {part: [part.lower()] if part.isalpha() else self.split(part.lower()) for part in parts if self.plain(part)}
+        self.tokens.recall({word for words in split.values() for word in words}, self.encode_words)
         for part in parts:
-            if not self.plain(part):
-                yield pack_ids(self.whole.encode(part, add_special_tokens=False).ids)
-            elif part.isalpha():
-                yield self.encode_word(part.lower())
+            if part in split:
+                yield b"".join(map(self.tokens.__getitem__, split[part]))
             else:
-                yield b"".join(map(self.encode_word, self.split(part.lower())))
+                yield pack_ids(self.whole.encode(part, add_special_tokens=False).ids)
+
+    def forget(self) -> None:
+        """Free what tasks have remembered."""
+        self.parts.forget()
+        self.tokens.forget()
 
 
 def pieces(length: int) -> Iterator[tuple[int, int, int]]:
@@ -172,6 +171,7 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer: str) -> DataFrame:
                 for ids in encode(group, words.cut, words.encode_parts, words.parts):
                     rows += sequences.add(next(keys), np.concatenate([ids, end]).astype("<u4"))
                 yield batch_of(rows)
+        words.forget()
         if types:
             yield batch_of(list(sequences.finish()))
 

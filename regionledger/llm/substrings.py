@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.llm.common import share_package
+from regionledger.llm.common import share_package, stored
 from regionledger.llm.fm_index import Index
 from regionledger.llm.word_hashes import hashes, sequences, split
 from regionledger.sources.tables import read_table
@@ -50,6 +50,39 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"anchor": np.concatenate([np.empty(0, np.int64), *found]), "id": np.repeat(ids, list(map(len, found)))})
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in order of anchor and id, those whose anchor several documents have, with the group that looks at them.
+
+    No more than TOGETHER rows of an anchor wait at a time; once there are more, all others pass through.
+    """
+    anchors, ids = np.empty(0, np.int64), np.empty(0, np.int64)
+    large = None  # an anchor known to be in more documents than TOGETHER, of which more rows may come
+
+    def results(group: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"id": ids[shared], "anchor": anchors[shared], "group": group[shared]})
+
+    for batch in batches:
+        anchors = np.concatenate([anchors, batch.column(0).to_numpy(zero_copy_only=False)])
+        ids = np.concatenate([ids, batch.column(1).to_numpy(zero_copy_only=False)])
+        first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+        size = np.diff(first, append=len(anchors))
+        owner, last = ids[first], ids[first + size - 1]
+        alone = size > TOGETHER
+        if len(first) and large is not None and anchors[0] == large:
+            alone[0] = True
+        end = len(anchors)
+        if len(first):
+            large = anchors[-1] if alone[-1] else None
+            end = end if alone[-1] else int(first[-1])
+        group = np.repeat(np.where(alone, anchors[first], owner), size)
+        shared = np.repeat((owner < last) | alone, size)
+        shared[end:] = False
+        yield results(group, shared)
+        anchors, ids = anchors[end:], ids[end:]
+    if len(ids) and ids[0] < ids[-1]:
+        yield results(np.full(len(ids), ids[0]), np.ones(len(ids), bool))
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents into stretches of windows that go to the same group."""
     for batch in batches:
@@ -135,14 +168,13 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     share_package(docs.sparkSession)
     known = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     found = known.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(_anchored, "anchor bigint, id bigint")
-    counted = found.groupBy("anchor").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("*").alias("n"))
-    group = F.when(F.col("n") > TOGETHER, F.xxhash64("anchor")).otherwise(F.xxhash64("owner"))
-    shared = counted.where("owner < last").select("anchor", group.alias("group"))
-    own = found.join(shared, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "group")).alias("shared"))
+    ordered = found.repartition("anchor").sortWithinPartitions("anchor", "id")
+    shared = ordered.mapInArrow(_shared, "id bigint, anchor bigint, group bigint")
+    own = shared.groupBy("id").agg(F.collect_list(F.struct("anchor", "group")).alias("shared"))
     stretches = known.join(own, "id").mapInArrow(
         _stretches, "id bigint, start bigint, windows bigint, group bigint, words binary"
     )
-    stretches = stretches.withColumn("content", F.xxhash64("words"))
+    stretches = stored(stretches.withColumn("content", F.xxhash64("words")), "stretches")
     distinct = stretches.groupBy("group", "content", "words").agg(F.min("id").alias("first"))
     sharded = distinct.repartition("group").sortWithinPartitions("group")
     searched = sharded.mapInArrow(

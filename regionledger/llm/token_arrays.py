@@ -15,12 +15,34 @@ import pyarrow as pa
 
 #: The characters with Unicode's property White_Space, for use inside a character class.
 WHITE = "\t-\r \x85\xa0  -     　"
-#: Parts remembered per worker; beyond that the memory starts afresh. It saves time only and never changes a result.
-REMEMBERED = 1_000_000
+#: Bytes that a memory of encoded parts may take before it starts afresh. It saves time only and never changes a result.
+REMEMBERED = 48 << 20
+#: What an entry takes besides the characters of its part and its ids.
+ENTRY = 200
 #: Characters of text cut into parts at a time, which bounds a worker's memory.
 AT_ONCE = 2_000_000
 
 
+class Memory(dict[str, bytes]):
+    """Token ids of parts that were encoded before."""
+
+    size = 0
+
+    def recall(self, parts: set[str], encode_parts: Callable[[list[str]], Iterable[bytes]]) -> None:
+        """Make sure that all these parts are remembered, encoding those that are not."""
+        new = list(parts.difference(self))
+        if self.size > REMEMBERED:
+            self.forget()
+            new = list(parts)
+        for part, ids in zip(new, encode_parts(new), strict=True):
+            self[part] = ids
+            self.size += ENTRY + len(part) + len(ids)
+
+    def forget(self) -> None:
+        self.clear()
+        self.size = 0
+
+
 def pack_ids(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
@@ -42,15 +64,11 @@ def encode(
     texts: list[str],
     cut: Callable[[str], list[str]],
     encode_parts: Callable[[list[str]], Iterable[bytes]],
-    memory: dict[str, bytes],
+    memory: Memory,
 ) -> list[np.ndarray]:
     """Token ids of each text: those of its parts, one after the other."""
     parts = [cut(text) for text in texts]
-    new = set().union(*parts).difference(memory)
-    if len(memory) + len(new) > REMEMBERED:
-        memory.clear()
-        new = set().union(*parts)
-    memory.update(zip(new, encode_parts(list(new)), strict=True))
+    memory.recall(set().union(*parts), encode_parts)
     return [np.frombuffer(b"".join(map(memory.__getitem__, own)), np.int32) for own in parts]
 
 

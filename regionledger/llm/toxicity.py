@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from regionledger.llm.common import share_package
-from regionledger.llm.token_arrays import REMEMBERED, groups
+from regionledger.llm.token_arrays import groups
 from regionledger.sources.tables import read_table
 
 #: Words per window, a power of two. A window begins at every word.
@@ -49,6 +49,8 @@ def forms(part: str) -> tuple[int, ...]:
 
 
 INPUTS = len(forms(""))
+#: Words remembered per worker; beyond that the memory starts afresh. It saves time only and never changes a result.
+REMEMBERED = 1_000_000
 
 
 def evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
