@@ -7,7 +7,7 @@ session's shared folder, so that a failed run repeats one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionledger.llm import language, minhash, packing, quality, substrings
@@ -15,11 +15,16 @@ from regionledger.llm.common import stored
 from regionledger.sources.tables import read_table
 
 
+def _columns(docs: DataFrame, results: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from the struct ``row`` of the results, some of them changed."""
+    return results.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that can be told, and name it where ``lang`` is null."""
-    found = docs.withColumn("_found", language.identify(F.col("text"), language.learn(docs)))
-    known = found.where(F.col("_found.lang") != language.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language.identify(F.col("text"), language.learn(docs)).alias("found"))
+    known = found.where(F.col("found.lang") != language.UNDETERMINED)
+    return _columns(docs, known, lang=F.coalesce("row.lang", "found.lang"))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out of all documents but the first that has them. Texts without any stay as they are."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    changed = substrings.remove_repeats(rows)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    chars = F.when(F.col("n_removed") > 0, F.char_length("kept")).otherwise(F.col("row.n_chars"))
-    return changed.select("row.*", text.alias("_text"), chars.alias("_chars")).select(
-        *({"text": F.col("_text").alias("text"), "n_chars": F.col("_chars").cast("bigint").alias("n_chars")}.get(c, F.col(c)) for c in docs.columns)
-    )
+    others = F.struct(*(name for name in docs.columns if name != "text"))
+    results = substrings.remove_repeats(docs.select("doc_id", "text", others.alias("row")))
+    cut = F.col("n_removed") > 0
+    text = F.when(cut, F.col("kept")).otherwise(F.col("text"))
+    chars = F.when(cut, F.char_length("kept").cast("bigint")).otherwise(F.col("row.n_chars"))
+    return _columns(docs, results, text=text, n_chars=chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``."""
+    """All stages over ``documents``.
+
+    Documents without text have no language and go in the first stage. Repeated rows are documents of their own until
+    the near-duplicates go. An empty table gives an empty result.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
