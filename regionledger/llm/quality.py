@@ -4,7 +4,8 @@ Every document is measured once. Per language and source, the measures are
 summarised in quantile sketches: counts per bucket of a logarithmic scale, which
 add up across tasks in any order and give every quantile within a known
 relative error. Upper limits are read from the sketches, joined to the
-documents of that language and source, and decide what is kept.
+documents of that language and source, and decide what is kept. The fewer
+documents a source has, the more its limits follow those of its language.
 """
 
 from __future__ import annotations
@@ -25,12 +26,19 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 
 #: Sketch buckets: values under FINEST are bucket 0, then each bucket's upper end is GROWTH times the one before.
 FINEST, GROWTH = 0.001, 1.02
-#: A limit lies FENCE spreads above the third quartile. The spread is the distance between the quartiles, or the
-#: measure's entry in SPREADS where that is larger, so that uniform groups don't reject ordinary variation.
-FENCE = 3.0
-SPREADS = {"symbol_ratio": 0.02, "dup_line_ratio": 0.2, "word_length": 1.0}
-#: Sources with fewer documents in a language take the limits of the whole language.
-MIN_GROUP = 50
+#: A limit lies FENCE spreads above the upper quartile. The spread is the distance from the median to a rule's own upper
+#: quantile. Most documents have no symbols or repeated lines at all; there it is what so many of them make in the
+#: group's median document, so that a few in a short text are no reason to reject it.
+FENCE = 5.0
+SPREADS = {
+    "symbol_ratio": ("high", 15, "word_chars"),
+    "dup_line_ratio": ("high", 1, "n_lines"),
+    "word_length": ("top", 0, "n_words"),
+}
+#: The quantiles that limits are made of.
+QUANTILES = {"median": 0.5, "high": 0.75, "top": 0.9}
+#: A source's limits are averaged with those of its language, which count for so many documents.
+SHARED = 50
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -108,7 +116,8 @@ def _ratios() -> dict[str, Column]:
 def sketches(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Quantile sketches as rows: lang, source, rule, bucket, n. Adding up n merges them."""
     bucket = lambda x: F.greatest(F.ceil(F.log(F.greatest(x, F.lit(FINEST)) / FINEST) / math.log(GROWTH)), F.lit(0))
-    points = F.array(*(F.struct(F.lit(k).alias("rule"), bucket(x).alias("bucket")) for k, x in _ratios().items()))
+    sizes = {size: F.col("measures")[size] for *_, size in SPREADS.values()}
+    points = F.array(*(F.struct(F.lit(k).alias("rule"), bucket(x).alias("bucket")) for k, x in (_ratios() | sizes).items()))
     return (
         measured.select(F.col(lang).alias("lang"), F.col(source).alias("source"), F.explode(points).alias("p"))
         .groupBy("lang", "source", "p.rule", "p.bucket")
@@ -121,16 +130,20 @@ def limits(sketch: DataFrame, keys: list[str]) -> DataFrame:
     merged = sketch.groupBy(*keys, "rule", "bucket").agg(F.sum("n").alias("n"))
     group = W.partitionBy(*keys, "rule")
     value = F.when(F.col("bucket") == 0, 0.0).otherwise(FINEST * F.pow(F.lit(GROWTH), F.col("bucket")))
-    quartile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("docs"), value))
+    reached = lambda q: F.min(F.when(F.col("upto") >= q * F.col("docs"), value))
     ranked = merged.withColumns({"upto": F.sum("n").over(group.orderBy("bucket")), "docs": F.sum("n").over(group)})
-    quartiles = ranked.groupBy(*keys, "rule").agg(
-        quartile(0.25).alias("low"), quartile(0.75).alias("high"), F.first("docs").alias("docs")
-    )
-    least = F.element_at(F.create_map(*(F.lit(x) for item in SPREADS.items() for x in item)), F.col("rule"))
-    limit = F.col("high") + FENCE * F.greatest(F.col("high") - F.col("low"), least)
-    return quartiles.groupBy(*keys).agg(
-        F.max("docs").alias("docs"), *(F.max(F.when(F.col("rule") == rule, limit)).alias(rule) for rule in SPREADS)
+    quantiles = ranked.groupBy(*keys, "rule").agg(
+        F.struct(*(reached(share).alias(name) for name, share in QUANTILES.items())).alias("q"),
+        F.first("docs").alias("docs"),
     )
+    of = lambda rule: F.max(F.when(F.col("rule") == rule, F.col("q")))
+
+    def limit(rule: str) -> Column:
+        upper, count, size = SPREADS[rule]
+        spread = F.greatest(of(rule)[upper] - of(rule)["median"], count / F.greatest(of(size)["median"], F.lit(1.0)))
+        return of(rule)["high"] + FENCE * spread
+
+    return quantiles.groupBy(*keys).agg(F.max("docs").alias("docs"), *(limit(rule).alias(rule) for rule in SPREADS))
 
 
 def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -148,7 +161,7 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> Da
         F.struct(
             F.col("s.lang").alias("lang"),
             F.col("s.source").alias("source"),
-            *(F.when(F.col("s.docs") < MIN_GROUP, F.col(f"l.{r}")).otherwise(F.col(f"s.{r}")).alias(r) for r in SPREADS),
+            *(((F.col("s.docs") * F.col(f"s.{r}") + SHARED * F.col(f"l.{r}")) / (F.col("s.docs") + SHARED)).alias(r) for r in SPREADS),
         ).alias("_limits")
     )
     m, ratios = F.col("measures"), _ratios()

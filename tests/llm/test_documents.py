@@ -95,6 +95,31 @@ def test_repetition_is_counted_in_whole_texts(rows):
         assert m.n_dup_lines == len(lines) - len(set(lines))
 
 
+def test_limits_come_from_exact_quantiles_of_their_group(rows):
+    """Within the sketches' error; sources with other texts have other limits."""
+    chance = random.Random(5)
+    texts, sources = [], []
+    for source, signs, count in (("plain", 0, 300), ("code", 40, 300)):
+        for _ in range(count):
+            words = chance.choices(WORDS, k=chance.randint(30, 90))
+            texts.append(" ".join([*words, "#" * chance.randint(0, signs), *["same\nsame"] * (signs > 0)]))
+            sources.append(source)
+    measured = quality.measure(rows(texts, origin=sources))
+    sketch = quality.sketches(measured, source="origin")
+    found = {r.source: r for r in quality.limits(sketch, ["source"]).collect()}
+    taken = measured.select("origin", "measures", *(c.alias(k) for k, c in quality._ratios().items())).collect()
+    for source in ("plain", "code"):
+        own = [r for r in taken if r.origin == source]
+        exact = lambda values, q: sorted(values)[-(-int(q * 100) * len(own) // 100) - 1]
+        for rule, (upper, count, size) in quality.SPREADS.items():
+            values = [r[rule] for r in own]
+            median, high, top = (exact(values, q) for q in quality.QUANTILES.values())
+            grain = count / exact([r.measures[size] for r in own], 0.5)
+            spread = max((high if upper == "high" else top) - median, grain)
+            assert found[source][rule] == pytest.approx(high + quality.FENCE * spread, rel=0.1, abs=0.01), (source, rule)
+    assert found["code"].symbol_ratio > found["plain"].symbol_ratio
+
+
 def test_limits_follow_the_source(rows):
     plain = [" ".join(prose(i, 50)) for i in range(60)]
     marked = [" ".join(f"{w}##" for w in prose(i, 50)) for i in range(60)]
