@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -55,10 +56,9 @@ def count_ngrams(docs: DataFrame, lang: str, text: str) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
-            texts = np.array(batch.column(1).to_pylist(), object)
-            for name in sorted(set(langs)):
-                for group in groups(texts[langs == name]):
+            langs, texts = batch.columns
+            for name in langs.unique().to_pylist():
+                for group in groups(text.as_py() for text in texts.filter(pc.equal(langs, name))):
                     points = letters("\n".join(group))
                     two = points[:-1] << BITS | points[1:]
                     three = two[:-1] << BITS | points[2:]

@@ -20,7 +20,7 @@ REMEMBERED = 48 << 20
 #: What an entry takes besides the characters of its part and its ids.
 ENTRY = 200
 #: Characters of text cut into parts at a time, which bounds a worker's memory.
-AT_ONCE = 2_000_000
+AT_ONCE = 500_000
 
 
 class Memory(dict[str, bytes]):
