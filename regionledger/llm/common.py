@@ -17,6 +17,9 @@ from regionledger.plans.workspace import run_folder
 #: The white space that separates words, besides the space itself.
 SPACES = "\t\n\x0b\x0c\r"
 
+#: Texts vary in length, so batches for Python workers are bounded by bytes. Workers and the JVM both hold a few of them.
+BATCH_SETTING, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def words(text: Column) -> Column:
     """The words of a text as an array; a null text has none."""
@@ -64,7 +67,12 @@ def bucketed(table: DataFrame, by: str, made: Callable[[DataFrame], DataFrame],
 
 
 def share_package(spark: SparkSession) -> None:
-    """Send this package to the session's Python workers, once, so that they needn't have it installed."""
+    """Send this package to the session's Python workers, once, so that they needn't have it installed.
+
+    Where the session does not say how much goes to a worker at a time, it becomes BATCH.
+    """
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, BATCH)
     root = Path(__file__).parents[2]
     sent = getattr(spark.sparkContext, "_shared_package", None)
     if sent is None:
