@@ -40,9 +40,10 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 
 def buckets(x: np.ndarray) -> np.ndarray:
-    """Numbers of the TABLES x PROBES buckets that each row visits."""
-    width = 1 << max(x.shape[1] - 1, 0).bit_length()
-    x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
+    """Numbers of the TABLES x PROBES buckets that each row visits. Vectors of different lengths share none."""
+    length = x.shape[1]
+    width = 1 << max(length - 1, 0).bit_length()
+    x = np.pad(x, ((0, 0), (0, width - length)))
     random, visited = np.random.default_rng(width), []
     for table in range(TABLES):
         choices = []
@@ -55,7 +56,7 @@ def buckets(x: np.ndarray) -> np.ndarray:
             both[np.arange(len(x)), first] = -np.inf
             choices.append((first, both.argmax(axis=1)))
         for probe in range(PROBES):
-            code = np.full(len(x), width * TABLES + table)
+            code = np.full(len(x), length * TABLES + table)
             for rotation, (first, second) in enumerate(choices):
                 code = code * 2 * width + (second if probe == rotation + 1 else first)
             visited.append(code)
@@ -78,7 +79,16 @@ def hashed(vectors: DataFrame) -> DataFrame:
                     codes[row] = own
             yield batch.append_column("buckets", pa.array(codes, pa.list_(pa.int64())))
 
-    return vectors.mapInArrow(visited, "id bigint, copies bigint, vector array<double>, buckets array<bigint>")
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.mapInArrow(visited, f"id bigint, copies bigint, vector {kind}, buckets array<bigint>")
+
+
+def directions(vectors: list[np.ndarray]) -> np.ndarray:
+    """The vectors as rows of length 1 in double precision, shorter ones filled up with zeros."""
+    lengths = np.array([len(v) for v in vectors])
+    x = np.zeros((len(vectors), lengths.max()))
+    x[np.arange(x.shape[1]) < lengths[:, None]] = np.concatenate(vectors)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def compare(likeness: float):
@@ -87,7 +97,7 @@ def compare(likeness: float):
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, one, other = key
         rows = rows.sort_values("id")
-        x, codes = np.array(rows.vector.to_list()), np.array(rows.buckets.to_list())
+        x, codes = directions(rows.vector.to_list()), np.array(rows.buckets.to_list())
         ids, copies, block, bucket = (rows[name].to_numpy() for name in ("id", "copies", "block", "bucket"))
         near = (x @ x.T >= likeness) & (bucket[:, None] == bucket)
         np.fill_diagonal(near, False)
@@ -126,17 +136,18 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
 
     Two vectors are linked if they meet in a bucket and their cosine is at least ``likeness``. Vectors that are null,
     empty or zero, or have a null or non-finite component, are linked with nothing, and so are rows without an id.
+    Vectors of different lengths are never linked. Single precision stays as it is until vectors are compared in double.
     Equal vectors are hashed and compared once for all their copies.
     """
     share_package(rows.sparkSession)
-    values = F.col("vector")
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x * x))
-    given = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    norm = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x))
+    single = rows.schema[vector].dataType.simpleString() == "array<float>"
+    values = F.col(vector) if single else F.col(vector).cast("array<double>")
+    given = rows.select(F.col(key).cast("bigint").alias("id"), values.alias("vector"))
     usable = (norm > 0) & (norm < float("inf")) & F.col("id").isNotNull()  # nulls give null, NaN is above infinity
     distinct = given.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = stored(distinct, "distinct-vectors")
-    unit = distinct.select("id", "copies", F.transform("vector", lambda x: x / norm).alias("vector"))
-    indexed = stored(hashed(unit), "hashed-vectors")
+    indexed = stored(hashed(distinct.select("id", "copies", "vector")), "hashed-vectors")
 
     visits = indexed.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
     sizes = visits.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")

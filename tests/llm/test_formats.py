@@ -139,3 +139,13 @@ def test_pieces_cover_a_document(length):
     parts = list(packing.pieces(length))
     assert sum(size for _, size, _ in parts) == length
     assert all(size * fitting <= packing.CAPACITY for _, size, fitting in parts)
+
+
+def test_vectors_of_different_lengths_are_never_linked(spark):
+    random = np.random.default_rng(4)
+    long, short = random.normal(size=24), random.normal(size=20)
+    given = [long, long * 2, short, short + 1e-3, np.append(short, [0.0] * 4), [1e-3]]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(given)], "vec_id bigint, embedding array<float>")
+    found = {r.id: (r.links, r.component) for r in vectors.near_vectors(table).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2), 4: (0, 4), 5: (0, 5)}
+    assert not vectors.near_vectors(table.where("false")).collect()
