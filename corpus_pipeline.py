@@ -29,9 +29,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents within the limits of their language and source."""
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
-    measured = quality.measure(rows).drop("text")
-    return quality.judge(measured).where("kept").select("row.*")
+    # the verdict depends on these alone, so repeated rows share it, and texts needn't be written again to find it
+    row = F.struct("doc_id", "lang", "source", F.xxhash64("text"))
+    measured = quality.measure(docs.select(row.alias("row"), "text", "lang", "source")).drop("text")
+    rejected = quality.judge(measured).where("NOT kept").select("row")
+    return docs.join(rejected, row == rejected["row"], "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
