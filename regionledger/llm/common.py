@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionledger.plans.workspace import run_folder
+from regionledger.sources.landing import filesystem_of
 
 #: The white space that separates words, besides the space itself.
 SPACES = "\t\n\x0b\x0c\r"
@@ -49,21 +50,33 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that steps took whose results are stored by now.
+
+    Spark deletes a finished step's shuffle files once its driver has collected garbage, which may otherwise be half an
+    hour later. Call this between two steps that both move whole texts.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def bucketed(table: DataFrame, by: str, made: Callable[[DataFrame], DataFrame], name: str) -> Iterator[DataFrame]:
     """made(table), stored in buckets of the column ``by``, which made keeps: joins on it then move the other side only.
 
-    The rows are dealt to their buckets before ``made`` adds to them. The catalog knows the buckets until the block ends.
+    The rows are dealt to their buckets before ``made`` adds to them. The buckets are deleted when the block ends, so
+    what is read from them has to be stored by then.
     """
     spark = table.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entry = f"{name}_{uuid4().hex}"
+    entry, folder = f"{name}_{uuid4().hex}", run_folder(spark, name)
     rows = made(table.repartition(buckets, by))
-    rows.write.bucketBy(buckets, by).saveAsTable(entry, format="parquet", path=run_folder(spark, name))
+    rows.write.bucketBy(buckets, by).saveAsTable(entry, format="parquet", path=folder)
     try:
         yield spark.table(entry)
     finally:
         spark.sql(f"DROP TABLE {entry}")
+        files, path = filesystem_of(folder)
+        files.delete_dir(path)
 
 
 def share_package(spark: SparkSession) -> None:

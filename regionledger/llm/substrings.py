@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionledger.llm.common import share_package, stored
+from regionledger.llm.common import release_shuffles, share_package, stored
 from regionledger.llm.fm_index import Index
 from regionledger.llm.word_hashes import hashes, sequences, split
 from regionledger.sources.tables import read_table
@@ -175,6 +175,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
         _stretches, "id bigint, start bigint, windows bigint, group bigint, words binary"
     )
     stretches = stored(stretches.withColumn("content", F.xxhash64("words")), "stretches")
+    release_shuffles(docs.sparkSession)
     distinct = stretches.groupBy("group", "content", "words").agg(F.min("id").alias("first"))
     sharded = distinct.repartition("group").sortWithinPartitions("group")
     searched = sharded.mapInArrow(
