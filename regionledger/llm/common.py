@@ -50,15 +50,6 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that steps took whose results are stored by now.
-
-    Spark deletes a finished step's shuffle files once its driver has collected garbage, which may otherwise be half an
-    hour later. Call this between two steps that both move whole texts.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 @contextmanager
 def bucketed(table: DataFrame, by: str, made: Callable[[DataFrame], DataFrame], name: str) -> Iterator[DataFrame]:
     """made(table), stored in buckets of the column ``by``, which made keeps: joins on it then move the other side only.
