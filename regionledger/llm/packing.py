@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regionledger.llm.common import share_package
-from regionledger.llm.token_arrays import WHITE, Memory, encode, groups, pack_ids
+from regionledger.llm.token_arrays import WHITE, Memory, groups, joined, numbered, pack_ids, unpacked
 from regionledger.sources.tables import read_table
 
 CAPACITY = 2048
@@ -30,6 +31,13 @@ CAPACITY = 2048
 FILLED, MANY = 0.94, 16
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Characters of text encoded at a time, which take little memory as Arrow arrays, and bytes for words already encoded.
+AT_ONCE, WORDS_REMEMBERED = 4_000_000, 96 << 20
+#: Latin letters, digits and ASCII signs need no normalising but lower case, so that their words can go straight to the
+#: model. Both are for use inside a character class.
+PLAIN, LETTERS = "!-~À-įĲ-ž", "a-zß-öø-ž"
+#: What the tokenizer's split pattern finds between the letters of a plain part in lower case.
+SINGLE = f"'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^{LETTERS}0-9]+"
 
 
 class WordTokenizer:
@@ -43,14 +51,11 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True
-        self.parts, self.tokens = Memory(), Memory()
-        # Latin letters, digits and ASCII signs need no normalising but lower case, so that their words can go straight
-        # to the model, which reads a byte as the character that byte-level vocabularies print for it.
-        self.plain = re.compile(r"[!-~À-įĲ-ž]+").fullmatch
-        self.split = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w]|_)+").findall
+        self.tokens = Memory(WORDS_REMEMBERED)
+        # The model reads a byte as the character that byte-level vocabularies print for it.
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
         self.printed = {b: 256 + i for i, b in enumerate(hidden)}
-        self.white = re.compile(f"[^{WHITE}]+").findall
+        self.plain = re.compile(f"[{PLAIN}]+").fullmatch
 
     @classmethod
     def of(cls, definition: str) -> WordTokenizer:
@@ -59,29 +64,28 @@ class WordTokenizer:
             cls.loaded = {key: cls(definition)}
         return cls.loaded[key]
 
-    def cut(self, text: str) -> list[str]:
-        """The text at white space; str.split() also splits at four control characters, which are no white space."""
-        return self.white(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of lower-case matches of the tokenizer's split pattern."""
+        """Ids of lower-case matches of the tokenizer's split pattern, and of parts that are not PLAIN."""
         for word in words:
-            printed = word if word.isascii() else word.encode().decode("latin-1").translate(self.printed)
-            yield pack_ids([token.id for token in self.whole.model.tokenize(printed)])
-
-    def encode_parts(self, parts: list[str]) -> Iterator[bytes]:
-        split = {part: [part.lower()] if part.isalpha() else self.split(part.lower()) for part in parts if self.plain(part)}
-        self.tokens.recall({word for words in split.values() for word in words}, self.encode_words)
-        for part in parts:
-            if part in split:
-                yield b"".join(map(self.tokens.__getitem__, split[part]))
+            if self.plain(word):
+                printed = word if word.isascii() else word.encode().decode("latin-1").translate(self.printed)
+                yield pack_ids([token.id for token in self.whole.model.tokenize(printed)])
             else:
-                yield pack_ids(self.whole.encode(part, add_special_tokens=False).ids)
+                yield pack_ids(self.whole.encode(word, add_special_tokens=False).ids)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text.
 
-    def forget(self) -> None:
-        """Free what tasks have remembered."""
-        self.parts.forget()
-        self.tokens.forget()
+        Texts are cut at white space, and their distinct parts into words. Only distinct words are looked up one by one.
+        """
+        spaced = pc.replace_substring_regex(pa.array(texts, pa.string()), f"[{WHITE.replace(' ', '')}]", " ")
+        parts, distinct = numbered(pc.split_pattern(spaced, " "))
+        apart = pc.replace_substring_regex(pc.utf8_lower(distinct), SINGLE, r" \0 ")
+        odd = pc.match_substring_regex(distinct, f"[^{PLAIN}]")
+        words, distinct = numbered(pc.split_pattern(pc.if_else(odd, distinct, apart), " "))
+        found = distinct.to_numpy(zero_copy_only=False).tolist()
+        ids = joined(parts, joined(words, unpacked(self.tokens.recall(found, self.encode_words))))
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
 
 
 def pieces(length: int) -> Iterator[tuple[int, int, int]]:
@@ -166,12 +170,12 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer: str) -> DataFrame:
         for batch in batches:
             types = [batch.column(0).type, *(pa.binary() if n == "tokens" else pa.int64() for n in names[1:])]
             keys = iter(batch.column(0).to_pylist())
-            for group in groups(value.as_py() for value in batch.column(1)):
+            for group in groups((value.as_py() for value in batch.column(1)), AT_ONCE):
                 rows = []
-                for ids in encode(group, words.cut, words.encode_parts, words.parts):
+                for ids in words.encode(group):
                     rows += sequences.add(next(keys), np.concatenate([ids, end]).astype("<u4"))
                 yield batch_of(rows)
-        words.forget()
+        words.tokens.forget()
         if types:
             yield batch_of(list(sequences.finish()))
 

@@ -26,17 +26,20 @@ AT_ONCE = 500_000
 class Memory(dict[str, bytes]):
     """Token ids of parts that were encoded before."""
 
-    size = 0
+    def __init__(self, limit: int = REMEMBERED):
+        self.limit, self.size = limit, 0
 
-    def recall(self, parts: set[str], encode_parts: Callable[[list[str]], Iterable[bytes]]) -> None:
-        """Make sure that all these parts are remembered, encoding those that are not."""
-        new = list(parts.difference(self))
-        if self.size > REMEMBERED:
+    def recall(self, parts: Iterable[str], encode_parts: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
+        """Ids of each of these distinct parts, encoding those that are not remembered. All are remembered afterwards."""
+        if self.size > self.limit:
             self.forget()
-            new = list(parts)
-        for part, ids in zip(new, encode_parts(new), strict=True):
-            self[part] = ids
-            self.size += ENTRY + len(part) + len(ids)
+        parts = list(parts)
+        known = list(map(self.get, parts))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        for i, ids in zip(new, encode_parts([parts[i] for i in new]), strict=True):
+            known[i] = self[parts[i]] = ids
+            self.size += ENTRY + len(parts[i]) + len(ids)
+        return known
 
     def forget(self) -> None:
         self.clear()
@@ -47,13 +50,13 @@ def pack_ids(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about AT_ONCE characters; null becomes empty."""
+def groups(texts: Iterable[str | None], at_once: int = AT_ONCE) -> Iterator[list[str]]:
+    """The texts in order, in lists of about so many characters; null becomes empty."""
     group, size = [], 0
     for text in texts:
         group.append(text or "")
         size += len(group[-1])
-        if size >= AT_ONCE:
+        if size >= at_once:
             yield group
             group, size = [], 0
     if group:
@@ -76,3 +79,22 @@ def list_array(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.zeros(len(arrays) + 1, np.int32)
     np.cumsum([len(a) for a in arrays], out=offsets[1:])
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays) if arrays else np.empty(0, np.int32))
+
+
+def unpacked(packed: list[bytes]) -> pa.ListArray:
+    """What pack_ids made of each list of ids, as lists again."""
+    offsets = np.zeros(len(packed) + 1, np.int32)
+    np.cumsum(np.fromiter(map(len, packed), np.int32, len(packed)) // 4, out=offsets[1:])
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+
+def numbered(lists: pa.ListArray) -> tuple[pa.ListArray, pa.Array]:
+    """The lists with a number for each value, and the distinct values by number."""
+    values = lists.flatten().dictionary_encode()
+    return pa.ListArray.from_arrays(lists.offsets, values.indices), values.dictionary
+
+
+def joined(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """For each list of numbers, the lists of these numbers one after the other."""
+    taken = lists.take(numbers.values)
+    return pa.ListArray.from_arrays(taken.offsets.take(numbers.offsets), taken.values)

@@ -47,6 +47,20 @@ def test_every_token_is_packed_once(rows):
         assert end <= packing.CAPACITY
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    tokenizer = packing.WordTokenizer(packing.read_tokenizer())
+    texts = [f"a{c}b X{c} {c}Y {c}'S it'{c}LL 1{c}2 .{c}'re {c}{c}" for c in map(chr, [*range(0x3100), 0xFFFD, 0x1F600])]
+    for text, ids in zip(texts, tokenizer.encode(texts), strict=True):
+        assert ids.tolist() == tokenizer.whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_words_are_encoded_once_whatever_signs_and_case_they_have():
+    tokenizer = packing.WordTokenizer(packing.read_tokenizer())
+    tokenizer.encode([f"{before}{word}{after}" for word in ("tree", "Tree", "TREE", "été") for before in "([{" for after in ".,;:!?"])
+    tokenizer.encode(["(tree, [Été!"])
+    assert set(tokenizer.tokens) - {""} == {"tree", "été", *"([{.,;:!?"}
+
+
 def test_layouts_become_the_same_turns(spark):
     records = [
         '{"prompt": "hi", "completion": "yo"}',
