@@ -45,7 +45,7 @@ def forms(part: str) -> tuple[int, ...]:
     """A word and its beginnings and end, as the numbers under which evidence is kept."""
     word = part.strip(string.punctuation)
     parts = word, f"{word[:4]}-", f"{word[:5]}--", f"-{word[-5:]}"
-    return tuple(crc32(form.encode("utf-8", "replace")) % FORMS for form in parts)
+    return tuple([crc32(form.encode("utf-8", "replace")) % FORMS for form in parts])
 
 
 INPUTS = len(forms(""))
@@ -90,7 +90,7 @@ def distinct(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def inputs_at(table: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Inputs of the windows that begin there: (word, window, input)."""
-    return table[rows[starts + np.arange(WINDOW)[:, None]]]
+    return np.take(table, rows[starts + np.arange(WINDOW)[:, None]], axis=0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -112,37 +112,42 @@ class Network:
             weights |= {f"x{way}": draw(INPUTS, 3 * UNITS), f"h{way}": draw(UNITS, 3 * UNITS), f"c{way}": draw(3 * UNITS)}
         return cls(weights)
 
-    def read(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """States after each word; x is (word, window, input)."""
+    def read(self, x: np.ndarray, way: str, steps: list | None = None) -> np.ndarray:
+        """States after each word, (word, unit, window); x is (word, window, input). Steps gets what gradients need.
+
+        There are many windows and few units, so windows come last here: numpy is fast on long rows only.
+        """
         w, n = self.weights, UNITS
-        state, states, steps = np.zeros((x.shape[1], n), np.float32), np.empty((*x.shape[:2], n), np.float32), []
+        from_input, from_state, constant = w[f"x{way}"].T, w[f"h{way}"].T, w[f"c{way}"][:, None]
+        state, states = np.zeros((n, x.shape[1]), np.float32), np.empty((len(x), n, x.shape[1]), np.float32)
         for t in range(len(x)) if way == "f" else range(len(x) - 1, -1, -1):
-            inputs, memory = x[t] @ w[f"x{way}"] + w[f"c{way}"], state @ w[f"h{way}"]
-            gates = _sigmoid(inputs[:, : 2 * n] + memory[:, : 2 * n])
-            keep, reset = gates[:, :n], gates[:, n:]
-            new = np.tanh(inputs[:, 2 * n :] + reset * memory[:, 2 * n :])
-            steps.append((t, state, keep, reset, new, memory[:, 2 * n :]))
+            inputs, memory = from_input @ x[t].T + constant, from_state @ state
+            gates = _sigmoid(inputs[: 2 * n] + memory[: 2 * n])
+            keep, reset = gates[:n], gates[n:]
+            new = np.tanh(inputs[2 * n :] + reset * memory[2 * n :])
+            if steps is not None:
+                steps.append((t, *(part.T.copy() for part in (state, keep, reset, new, memory[2 * n :]))))
             state = states[t] = (1 - keep) * new + keep * state
-        return states, steps
+        return states
 
     def logits(self, table: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Score of each window before the sigmoid, some windows at a time to bound the memory for their states."""
-        some = (starts[start : start + 4096] for start in range(0, len(starts), 4096))
+        some = (starts[start : start + 1024] for start in range(0, len(starts), 1024))
         parts = [self._forward(inputs_at(table, rows, own))[0] for own in some]
         return np.concatenate(parts) if parts else np.empty(0, np.float32)
 
-    def _forward(self, x: np.ndarray) -> tuple:
-        (ahead, steps_f), (back, steps_b) = self.read(x, "f"), self.read(x, "b")
-        states = np.concatenate([ahead, back], axis=2)
+    def _forward(self, x: np.ndarray, steps: dict[str, list] | None = None) -> tuple:
+        ahead, back = (self.read(x, way, steps and steps[way]) for way in "fb")
+        states = np.concatenate([ahead, back], axis=1).transpose(0, 2, 1).copy()
         weight = np.exp(states @ self.weights["attend"])
         weight /= weight.sum(axis=0)
         pooled = np.einsum("tw,twu->wu", weight, states)
-        return pooled @ self.weights["out"] + self.weights["bias"], pooled, weight, states, {"f": steps_f, "b": steps_b}
+        return pooled @ self.weights["out"] + self.weights["bias"], pooled, weight, states
 
     def gradients(self, x: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss."""
-        w, n = self.weights, UNITS
-        logits, pooled, weight, states, steps = self._forward(x)
+        w, n, steps = self.weights, UNITS, {"f": [], "b": []}
+        logits, pooled, weight, states = self._forward(x, steps)
         error = (_sigmoid(logits) - labels) / len(labels)
         grads = {"out": pooled.T @ error, "bias": error.sum(keepdims=True)}
         to_pooled = np.outer(error, w["out"])
@@ -189,7 +194,7 @@ class Model:
             self.table.append([0.0] * INPUTS)
             self.numbered = {tuple(self.table[0]): 0}
         for word in new:
-            values = tuple(self.known.get(form, 0.0) for form in forms(word))
+            values = tuple([self.known.get(form, 0.0) for form in forms(word)])
             row = self.numbered.get(values)
             if row is None:
                 row = self.numbered[values] = len(self.table)
@@ -197,7 +202,7 @@ class Model:
             self.rows[word] = row
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         after = [0] * WINDOW
-        numbers = (r for own in words for r in chain(map(self.rows.__getitem__, own), after))
+        numbers = chain.from_iterable(chain(map(self.rows.__getitem__, own), after) for own in words)
         rows = np.fromiter(numbers, np.int64, lengths.sum() + WINDOW * len(words))
         starts, first = windows(lengths)
         read, which = distinct(rows, starts)

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from time import thread_time
 
+import numpy as np
 import pytest
 
 from regionledger.llm import language, minhash, quality, substrings, toxicity
@@ -161,6 +163,50 @@ def test_words_count_together_wherever_they_stand():
     assert max(scores) - min(scores) < 1e-5
 
 
+def test_windows_read_together_score_as_alone():
+    """Against the network's formulas, one window and one word at a time."""
+    network, chance = toxicity.Network.new(), np.random.default_rng(4)
+    table = chance.random((50, toxicity.INPUTS), dtype=np.float32) * 3
+    rows = chance.integers(0, 50, 1500)
+    w, n, sigmoid = network.weights, toxicity.UNITS, lambda x: 1 / (1 + np.exp(-x))
+    starts = np.arange(len(rows) - toxicity.WINDOW)
+    found = network.logits(table, rows, starts)
+    for start in starts[::97]:
+        words, states = table[rows[start : start + toxicity.WINDOW]], {}
+        for way, order in (("f", 1), ("b", -1)):
+            state, seen = np.zeros(n), []
+            for word in words[::order]:
+                own, before = word @ w[f"x{way}"] + w[f"c{way}"], state @ w[f"h{way}"]
+                keep, reset = sigmoid(own[:n] + before[:n]), sigmoid(own[n : 2 * n] + before[n : 2 * n])
+                state = (1 - keep) * np.tanh(own[2 * n :] + reset * before[2 * n :]) + keep * state
+                seen.append(state)
+            states[way] = np.array(seen[::order])
+        both = np.concatenate([states["f"], states["b"]], axis=1)
+        weight = np.exp(both @ w["attend"])
+        assert found[start] == pytest.approx((weight / weight.sum()) @ both @ w["out"] + w["bias"][0], abs=1e-4)
+
+
+def test_reading_windows_costs_little_more_than_its_arithmetic():
+    network, chance, size, parts = toxicity.Network.new(), np.random.default_rng(4), 1024, 16
+    rows = chance.integers(0, 50, size * parts + toxicity.WINDOW)
+    table = chance.random((50, toxicity.INPUTS), dtype=np.float32)
+    units, weights = (chance.random((n, k), dtype=np.float32) for n, k in ((4, size), (12, 4)))
+
+    def arithmetic():
+        """The products and functions of each word's units, in both directions."""
+        for _ in range(2 * toxicity.WINDOW * parts):
+            weights @ units, weights @ units, np.exp(units), np.exp(units), np.tanh(units)
+
+    def seconds(work) -> float:
+        begun = thread_time()
+        work()
+        return thread_time() - begun
+
+    pairs = [(seconds(lambda: network.logits(table, rows, np.arange(size * parts))), seconds(arithmetic)) for _ in range(7)]
+    read, least = map(min, zip(*pairs, strict=True))
+    assert read < 4.2 * least
+
+
 def test_copies_take_one_place_in_the_sample(rows, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE", 15)
     monkeypatch.setattr(toxicity, "train", lambda texts, labels: list(zip(texts, labels, strict=True)))
